@@ -79,7 +79,7 @@ def short_term_long_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 def leading_indicator_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest leading-indicator release without percentage units, labelled and
     averaged per panel cell; stored as the panel snapshot."""
-    return replace_snapshot(leading_long_frame(spark, data_dir), "leading_indicator_long")
+    return replace_snapshot(leading_long_frame(spark, data_dir), "leading_indicator_long", data_dir)
 
 
 def leading_indicator_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,13 +87,13 @@ def leading_indicator_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     column per Korean indicator label."""
     long = leading_long_frame(spark, data_dir)
     wide = pivot_mean(long, [*PANEL_INDEX, "frequency", "provider"], "indicator", "value")
-    return replace_snapshot(wide, "leading_indicator_panel")
+    return replace_snapshot(wide, "leading_indicator_panel", data_dir)
 
 
 def short_term_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest short-term release, labelled, averaged per panel cell over
     measures and duplicates, with no unit filter; stored as a snapshot."""
-    return replace_snapshot(short_term_long_frame(spark, data_dir), "short_term_long")
+    return replace_snapshot(short_term_long_frame(spark, data_dir), "short_term_long", data_dir)
 
 
 def short_term_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +102,7 @@ def short_term_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     long = short_term_long_frame(spark, data_dir)
     index = ["period", "frequency", *PANEL_INDEX[1:], "provider"]
     wide = pivot_mean(long, index, "indicator", "value")
-    return replace_snapshot(wide, "short_term_panel")
+    return replace_snapshot(wide, "short_term_panel", data_dir)
 
 
 def leading_indicator_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +110,7 @@ def leading_indicator_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     any unit filter; replaces the stored subject master."""
     rows = read_table(spark, data_dir, "release_rows")
     cat = distinct_members(latest_release_of(rows, "leading"), ["subject", "subject_name", "unit"])
-    return replace_snapshot(cat, "leading_subject_master")
+    return replace_snapshot(cat, "leading_subject_master", data_dir)
 
 
 def short_term_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +118,7 @@ def short_term_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     sorted ascending with nulls last; replaces the stored master list."""
     cols = ["subject", "subject_name", "measure", "unit"]
     rows = read_table(spark, data_dir, "release_rows").where(F.col("dataset") == "short_term")
-    stored = replace_snapshot(sort_rows(distinct_members(rows, cols), cols), "short_term_subject_master")
+    stored = replace_snapshot(sort_rows(distinct_members(rows, cols), cols), "short_term_subject_master", data_dir)
     return sort_rows(stored, cols)
 
 

@@ -237,9 +237,9 @@ def release_row_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine table.
     """
     checked = validated_lines(spark, data_dir)
-    replace_snapshot(checked.where(F.col("reason").isNull()).drop("reason"), "release_valid_lines")
+    replace_snapshot(checked.where(F.col("reason").isNull()).drop("reason"), "release_valid_lines", data_dir)
     bad = checked.where(F.col("reason").isNotNull()).select(*LINE_ID, "reason")
-    return replace_snapshot(bad, "release_quarantine")
+    return replace_snapshot(bad, "release_quarantine", data_dir)
 
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:

@@ -14,6 +14,8 @@ gets a fresh folder of its own.
 
 from __future__ import annotations
 
+import hashlib
+import re
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,9 +51,25 @@ def store_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def table_dir(spark: SparkSession, name: str) -> str:
-    """Folder of a named stored table under :func:`store_root`."""
-    return f"{store_root(spark)}/tables/{name}"
+def scope_name(source: str | None) -> str:
+    """Store folder name for tables derived from one source folder.
+
+    Tables built from different landed collections never mix: each source
+    path gets its own readable, hash-suffixed folder.
+    """
+    if not source:
+        return "default"
+    base = re.sub(r"[^A-Za-z0-9_.-]+", "_", source.rstrip("/").split("/")[-1]) or "root"
+    digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:10]
+    return f"{base}-{digest}"
+
+
+def table_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """Folder of a named stored table under :func:`store_root`.
+
+    ``source`` is the landed folder the table is derived from.
+    """
+    return f"{store_root(spark)}/tables/{scope_name(source)}/{name}"
 
 
 def list_versions(spark: SparkSession, folder: str) -> list[int]:
@@ -104,18 +122,18 @@ def write_version(df: DataFrame, folder: str, version: int | None = None) -> Dat
     return spark.read.parquet(path)
 
 
-def replace_snapshot(df: DataFrame, name: str) -> DataFrame:
+def replace_snapshot(df: DataFrame, name: str, source: str | None = None) -> DataFrame:
     """Replaces the stored table ``name`` with ``df`` and returns what was stored."""
     spark = df.sparkSession
-    return write_version(df, table_dir(spark, name))
+    return write_version(df, table_dir(spark, name, source))
 
 
-def write_csv_export(df: DataFrame, name: str, vintage: str) -> str:
+def write_csv_export(df: DataFrame, name: str, vintage: str, source: str | None = None) -> str:
     """Writes a CSV export with a header and no index, labelled by vintage.
 
-    Returns the folder written: ``<store>/exports/<name>/vintage=<label>``.
+    Returns the folder written: ``<store>/exports/<scope>/<name>/vintage=<label>``.
     """
     spark = df.sparkSession
-    path = f"{store_root(spark)}/exports/{name}/vintage={vintage}"
+    path = f"{store_root(spark)}/exports/{scope_name(source)}/{name}/vintage={vintage}"
     df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
     return path

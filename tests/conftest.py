@@ -71,14 +71,17 @@ def duck_for(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
             return None
         return v
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
-        return tuple(v.tolist())
+        v = v.tolist()
+        if not isinstance(v, list):
+            return _norm(v)
+        return tuple(v)
     if isinstance(v, list):
         return tuple(v)
     if isinstance(v, pd.Timestamp):
