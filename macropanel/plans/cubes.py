@@ -55,11 +55,20 @@ def short_term_cube(
 ) -> DataFrame:
     """Flattens the short-term cube for measure ``ST`` to one row per
     country, subject, frequency and period; stores the cube snapshot."""
+    flat = short_term_frame(spark, data_dir, subjects, countries)
+    return replace_snapshot(flat, "short_term_cube", data_dir)
+
+
+def short_term_frame(
+    spark: SparkSession,
+    data_dir: str,
+    subjects: list[str] | None = None,
+    countries: list[str] | None = None,
+) -> DataFrame:
     cells = read_table(spark, data_dir, "cube_cells")
     sl = cube_slice(cells, "short_term", ["M", "Q"], {"subject": subjects, "country": countries}, measure="ST")
     sl = sl.withColumn("period", F.to_date("period_date"))
-    flat = cube_to_long(sl, ["period", "country", "subject", "frequency"])
-    return replace_snapshot(flat, "short_term_cube", data_dir)
+    return cube_to_long(sl, ["period", "country", "subject", "frequency"])
 
 
 PMI_SCHEMA = "period date, country string, indicator string, frequency string, value double"

@@ -105,7 +105,9 @@ def read_latest(spark: SparkSession, folder: str, schema=None) -> DataFrame | No
     return spark.read.parquet(version_path(folder, versions[-1]))
 
 
-def write_version(df: DataFrame, folder: str, version: int | None = None) -> DataFrame:
+def write_version(
+    df: DataFrame, folder: str, version: int | None = None, partition_by: list[str] | None = None
+) -> DataFrame:
     """Writes ``df`` as a new version and returns the stored table.
 
     ``version`` defaults to one above the highest complete version.  Writing
@@ -118,14 +120,23 @@ def write_version(df: DataFrame, folder: str, version: int | None = None) -> Dat
         version = (versions[-1] + 1) if versions else 0
     path = version_path(folder, version)
     if version not in versions:
-        df.write.mode("overwrite").parquet(path)
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
     return spark.read.parquet(path)
 
 
-def replace_snapshot(df: DataFrame, name: str, source: str | None = None) -> DataFrame:
-    """Replaces the stored table ``name`` with ``df`` and returns what was stored."""
+def replace_snapshot(
+    df: DataFrame, name: str, source: str | None = None, partition_by: list[str] | None = None
+) -> DataFrame:
+    """Replaces the stored table ``name`` with ``df`` and returns what was stored.
+
+    ``partition_by`` writes one folder per value, so readers filtering on
+    those columns skip the other folders.
+    """
     spark = df.sparkSession
-    return write_version(df, table_dir(spark, name, source))
+    return write_version(df, table_dir(spark, name, source), partition_by=partition_by)
 
 
 def write_csv_export(df: DataFrame, name: str, vintage: str, source: str | None = None) -> str:
