@@ -1,0 +1,91 @@
+"""Per-group pandas functions over sorted partitions.
+
+``applyInPandas`` pays a fixed cost per group, which dominates when groups
+are many and small (one per indicator series).  Here the rows are
+hash-partitioned by the group key and sorted within each partition by key
+and order; ``mapInPandas`` then walks each partition's Arrow batches and
+calls the function once per run of equal keys.  A group cut by a batch
+boundary is carried into the next batch, so memory holds at most one batch
+plus one group, and Spark's sort spills to disk as needed.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+
+from macropanel.executor_code import ship_by_value
+
+ship_by_value(__name__)
+
+
+def _key_tuples(pdf: pd.DataFrame, keys: list[str]) -> list[tuple]:
+    return list(pdf[keys].itertuples(index=False, name=None))
+
+
+def _run_groups(
+    batches: Iterator[pd.DataFrame],
+    keys: list[str],
+    fn: Callable[[pd.DataFrame], pd.DataFrame],
+    columns: list[str],
+) -> Iterator[pd.DataFrame]:
+    carry: pd.DataFrame | None = None
+    for pdf in batches:
+        if carry is not None and len(carry):
+            pdf = pd.concat([carry, pdf], ignore_index=True)
+        if not len(pdf):
+            continue
+        ids = _key_tuples(pdf, keys)
+        # Start row of every run of equal keys; the last run may continue.
+        starts = [0] + [i for i in range(1, len(ids)) if ids[i] != ids[i - 1]]
+        last = starts[-1]
+        out = []
+        bounds = starts + [last]
+        for a, b in zip(bounds[:-1], bounds[1:]):
+            if b > a:
+                res = fn(pdf.iloc[a:b].reset_index(drop=True))
+                if res is not None and len(res):
+                    out.append(res[columns])
+        carry = pdf.iloc[last:].reset_index(drop=True)
+        if out:
+            yield pd.concat(out, ignore_index=True)
+    if carry is not None and len(carry):
+        res = fn(carry)
+        if res is not None and len(res):
+            yield res[columns]
+
+
+def map_sorted_groups(
+    df: DataFrame,
+    keys: list[str],
+    order: list[str],
+    fn: Callable[[pd.DataFrame], pd.DataFrame],
+    schema: str,
+) -> DataFrame:
+    """Applies ``fn`` to every group of ``keys``, rows sorted by ``order``.
+
+    ``fn`` gets one group as a pandas frame and returns rows of ``schema``.
+    """
+    columns = [f.strip().split(" ", 1)[0].strip("`") for f in _split_fields(schema)]
+    prepared = df.repartition(*keys).sortWithinPartitions(*keys, *order)
+    return prepared.mapInPandas(lambda it: _run_groups(it, keys, fn, columns), schema)
+
+
+def _split_fields(schema: str) -> list[str]:
+    """Top-level fields of a DDL schema string (commas inside <> ignored)."""
+    out, depth, cur = [], 0, []
+    for ch in schema:
+        if ch in "<(":
+            depth += 1
+        elif ch in ">)":
+            depth -= 1
+        if ch == "," and depth == 0:
+            out.append("".join(cur))
+            cur = []
+        else:
+            cur.append(ch)
+    if cur:
+        out.append("".join(cur))
+    return [f for f in out if f.strip()]

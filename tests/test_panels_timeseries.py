@@ -86,3 +86,26 @@ def test_seasonal_adjustment_removes_pure_seasonality(spark):
     seasonal = out["seasonal"].to_numpy()
     months = out["time"].str[5:7].astype(int).to_numpy()
     assert np.allclose(seasonal, [pattern[m - 1] - mean_pattern for m in months], atol=1e-9)
+
+
+def test_country_clusters_assign_each_country_once(spark, sf_small):
+    out = ts.country_clusters(spark, sf_small, k=3).toPandas()
+    comp = ts.leading_composite(spark, sf_small).select("location").distinct().count()
+    assert len(out) == comp and out["location"].is_unique
+    assert out["cluster"].between(0, 2).all()
+
+
+def test_nowcast_matches_numpy_regression(spark, sf_small):
+    comp = ts.leading_composite(spark, sf_small).toPandas()
+    st = ts.monthly_current(spark, sf_small, "short_term").toPandas()
+    lead = {(r.location, r.midx + 1): r.composite for r in comp.itertuples()}
+    out = ts.nowcast_from_leading(spark, sf_small).toPandas()
+    for key, g in out.groupby(["subject", "location", "measure"], dropna=False):
+        subject, location, measure = key
+        s = st[(st.subject == subject) & (st.location == location)]
+        s = s[s.measure.isna()] if measure is None or measure != measure else s[s.measure == measure]
+        pairs = [(lead[(location, m)], v) for m, v in zip(s.midx, s.value) if (location, m) in lead]
+        x, y = np.array(pairs).T
+        slope, intercept = np.polyfit(x, y, 1)
+        assert np.allclose(g["nowcast"], intercept + slope * g["lead"], rtol=1e-6)
+        assert (g["time"] > s["time"].max()).all()
