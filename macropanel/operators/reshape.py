@@ -12,6 +12,10 @@ from macropanel.functions.numbers import nan_to_null
 
 # Most label columns a pivot may create; labels are collected to the driver.
 MAX_PIVOT_LABELS = 10_000
+# Up to this many labels a pivot is one aggregate per label in a single
+# shuffle; wider pivots use Spark's two-phase pivot, whose cost follows the
+# rows rather than rows times labels.
+NARROW_PIVOT_LABELS = 64
 
 
 def distinct_members(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -64,15 +68,21 @@ def pivot_mean(
     Label columns come sorted.  An explicit ``labels`` list fixes the schema
     and keeps columns that have no data.
 
-    The pivot is one aggregation, ``avg(when(label = x, value))`` per label,
-    so it plans a single shuffle on the index with map-side partial sums.
+    Narrow pivots are one aggregation, ``avg(when(label = x, value))`` per
+    label, planning a single shuffle on the index with map-side partial
+    sums.  Wide pivots (many labels, mostly empty cells) use Spark's pivot,
+    which first averages per (index, label) and then places each label.
     """
     clean = df.select(*index, column, nan_to_null(F.col(value)).alias("_v"))
     clean = clean.dropna(subset=[*index, column, "_v"])
     labels = check_labels(labels) if labels is not None else pivot_labels(clean, column)
-    aggs = [F.avg(F.when(F.col(column) == F.lit(lab), F.col("_v"))).alias(lab) for lab in labels]
-    if not aggs:
+    if not labels:
         return clean.select(*index).limit(0)
+    if len(labels) > NARROW_PIVOT_LABELS:
+        return clean.groupBy(*index).pivot(column, labels).agg(F.avg("_v")).select(
+            *index, *[F.col(f"`{lab}`") for lab in labels]
+        )
+    aggs = [F.avg(F.when(F.col(column) == F.lit(lab), F.col("_v"))).alias(lab) for lab in labels]
     return clean.groupBy(*index).agg(*aggs)
 
 
