@@ -1,0 +1,134 @@
+"""Decoding landed ``.xlsx`` workbooks into cell rows on executors.
+
+A workbook is a zip of XML parts and cannot be split, so parallelism comes
+from the number of files: ``binaryFile`` reads one workbook per row and
+``mapInPandas`` decodes each into ``(file_name, sheet, row_idx, col_idx,
+cell)`` rows, the shape every workbook job starts from.  Only non-empty
+cells are emitted.  Sheet names come through the workbook's relationships
+part; text comes from shared strings (rich text runs joined), inline strings
+or the stored value.
+"""
+
+from __future__ import annotations
+
+import io
+import re
+import zipfile
+from collections.abc import Iterator
+from xml.etree import ElementTree
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from macropanel.executor_code import ship_by_value
+
+ship_by_value(__name__)
+
+CELL_SCHEMA = "file_name string, sheet string, row_idx int, col_idx int, cell string"
+
+_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
+_PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
+_REF = re.compile(r"^([A-Z]+)([0-9]+)$")
+
+
+def _col_number(letters: str) -> int:
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch) - ord("A") + 1)
+    return n
+
+
+def _text_of(node) -> str:
+    """Joined text of all ``t`` elements under a string item (rich runs too)."""
+    return "".join(t.text or "" for t in node.iter(f"{_MAIN}t"))
+
+
+def _sheet_parts(z: zipfile.ZipFile) -> list[tuple[str, str]]:
+    """``(sheet name, part path)`` in workbook order."""
+    wb = ElementTree.fromstring(z.read("xl/workbook.xml"))
+    rels = ElementTree.fromstring(z.read("xl/_rels/workbook.xml.rels"))
+    targets = {r.get("Id"): r.get("Target") for r in rels.iter(f"{_PKG_REL}Relationship")}
+    out = []
+    for s in wb.iter(f"{_MAIN}sheet"):
+        target = targets.get(s.get(f"{_REL}id"), "")
+        path = target.lstrip("/") if target.startswith("/") else "xl/" + target
+        out.append((s.get("name"), path))
+    return out
+
+
+def decode_workbook(content: bytes) -> list[tuple[str, int, int, str]]:
+    """Non-empty cells of every sheet: ``(sheet, row, column, text)``, from 1."""
+    z = zipfile.ZipFile(io.BytesIO(content))
+    names = set(z.namelist())
+    shared: list[str] = []
+    if "xl/sharedStrings.xml" in names:
+        sst = ElementTree.fromstring(z.read("xl/sharedStrings.xml"))
+        shared = [_text_of(si) for si in sst.iter(f"{_MAIN}si")]
+    cells = []
+    for sheet, part in _sheet_parts(z):
+        if part not in names:
+            continue
+        root = ElementTree.fromstring(z.read(part))
+        row_no = 0
+        for row in root.iter(f"{_MAIN}row"):
+            row_no = int(row.get("r")) if row.get("r") else row_no + 1
+            col_no = 0
+            for c in row.iter(f"{_MAIN}c"):
+                m = _REF.match(c.get("r") or "")
+                col_no = _col_number(m.group(1)) if m else col_no + 1
+                kind = c.get("t")
+                v = c.find(f"{_MAIN}v")
+                if kind == "inlineStr":
+                    is_node = c.find(f"{_MAIN}is")
+                    text = _text_of(is_node) if is_node is not None else None
+                elif v is None or v.text is None:
+                    text = None
+                elif kind == "s":
+                    text = shared[int(v.text)]
+                elif kind == "b":
+                    text = "TRUE" if v.text == "1" else "FALSE"
+                else:
+                    text = v.text
+                if text is not None and text != "":
+                    cells.append((sheet, row_no, col_no, text))
+    return cells
+
+
+def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        out = {"file_name": [], "sheet": [], "row_idx": [], "col_idx": [], "cell": []}
+        for name, content in zip(pdf["file_name"], pdf["content"]):
+            for sheet, r, c, text in decode_workbook(bytes(content)):
+                out["file_name"].append(name)
+                out["sheet"].append(sheet)
+                out["row_idx"].append(r)
+                out["col_idx"].append(c)
+                out["cell"].append(text)
+        frame = pd.DataFrame(out)
+        frame["row_idx"] = frame["row_idx"].astype("int32")
+        frame["col_idx"] = frame["col_idx"].astype("int32")
+        yield frame
+
+
+def workbook_scan(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
+    """Cells of every sheet of every workbook under ``folder``.
+
+    ``file_name`` is the path relative to ``folder`` (``monitor/a,b.xlsx``),
+    so file and sheet names stay data for later joins.
+    """
+    root = folder.rstrip("/")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).option(
+        "recursiveFileLookup", True
+    ).load(root).select("path", "content")
+    rel = F.expr(f"substr(path, instr(path, '{root}/') + {len(root) + 1})")
+    return files.select(rel.alias("file_name"), "content").mapInPandas(_decode_batches, CELL_SCHEMA)
+
+
+def sheet_scan(
+    spark: SparkSession, folder: str, sheet: str, skip_rows: int = 0, pattern: str = "*.xlsx"
+) -> DataFrame:
+    """Cells of one named sheet of every workbook, banner rows skipped."""
+    cells = workbook_scan(spark, folder, pattern)
+    return cells.where((F.col("sheet") == sheet) & (F.col("row_idx") > skip_rows))

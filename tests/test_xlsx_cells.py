@@ -1,0 +1,103 @@
+"""Workbook decoding: hand-built workbooks and an exact round trip of landed cells."""
+
+import os
+import tempfile
+import zipfile
+from xml.sax.saxutils import escape
+
+from macropanel.sources.tables import read_table
+from macropanel.sources.xlsx_cells import decode_workbook, sheet_scan, workbook_scan
+
+NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+RNS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
+
+
+def _col_letters(n: int) -> str:
+    s = ""
+    while n:
+        n, r = divmod(n - 1, 26)
+        s = chr(ord("A") + r) + s
+    return s
+
+
+def write_workbook(path: str, sheets: dict[str, list[tuple[int, int, str]]], numbers_as_values: bool = False) -> None:
+    """Writes a minimal .xlsx; text goes to shared strings, listed sheets in reverse part order."""
+    strings: list[str] = []
+    index: dict[str, int] = {}
+    parts = {}
+    for i, (name, cells) in enumerate(sheets.items(), start=1):
+        rows: dict[int, list[tuple[int, str]]] = {}
+        for r, c, text in cells:
+            rows.setdefault(r, []).append((c, text))
+        xml_rows = []
+        for r in sorted(rows):
+            xml_cells = []
+            for c, text in sorted(rows[r]):
+                ref = f"{_col_letters(c)}{r}"
+                if numbers_as_values and text.replace(".", "", 1).isdigit():
+                    xml_cells.append(f'<c r="{ref}"><v>{text}</v></c>')
+                else:
+                    if text not in index:
+                        index[text] = len(strings)
+                        strings.append(text)
+                    xml_cells.append(f'<c r="{ref}" t="s"><v>{index[text]}</v></c>')
+            xml_rows.append(f'<row r="{r}">{"".join(xml_cells)}</row>')
+        parts[name] = (f"worksheets/sheet{len(sheets) + 1 - i}.xml", f'<worksheet {NS}><sheetData>{"".join(xml_rows)}</sheetData></worksheet>')
+    with zipfile.ZipFile(path, "w") as z:
+        sheet_tags = "".join(f'<sheet name="{escape(n)}" sheetId="{i}" r:id="rId{i}"/>' for i, n in enumerate(parts, start=1))
+        z.writestr("xl/workbook.xml", f"<workbook {NS} {RNS}><sheets>{sheet_tags}</sheets></workbook>")
+        rel_tags = "".join(
+            f'<Relationship Id="rId{i}" Type="worksheet" Target="{t}"/>' for i, (t, _) in enumerate(parts.values(), start=1)
+        )
+        z.writestr(
+            "xl/_rels/workbook.xml.rels",
+            f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{rel_tags}</Relationships>',
+        )
+        for target, xml in parts.values():
+            z.writestr("xl/" + target, xml)
+        sis = "".join(f'<si><t xml:space="preserve">{escape(s)}</t></si>' for s in strings)
+        z.writestr("xl/sharedStrings.xml", f"<sst {NS}>{sis}</sst>")
+
+
+def test_decode_handles_inline_rich_and_skipped_cells():
+    folder = tempfile.mkdtemp(prefix="xlsx-")
+    path = os.path.join(folder, "t.xlsx")
+    sheet = (
+        f'<worksheet {NS}><sheetData>'
+        '<row r="2"><c r="B2" t="inlineStr"><is><t>in line</t></is></c><c r="D2"><v>1.5</v></c></row>'
+        '<row r="5"><c r="AA5" t="s"><v>0</v></c><c r="AB5" t="s"><v>1</v></c><c r="AC5"/></row>'
+        "</sheetData></worksheet>"
+    )
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("xl/workbook.xml", f'<workbook {NS} {RNS}><sheets><sheet name="Data" sheetId="1" r:id="rId7"/></sheets></workbook>')
+        z.writestr(
+            "xl/_rels/workbook.xml.rels",
+            '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+            '<Relationship Id="rId7" Type="worksheet" Target="worksheets/data.xml"/></Relationships>',
+        )
+        z.writestr("xl/worksheets/data.xml", sheet)
+        z.writestr(
+            "xl/sharedStrings.xml",
+            f"<sst {NS}><si><r><t>Tea, </t></r><r><t> avg</t></r></si><si><t>($/kg)</t></si></sst>",
+        )
+    with open(path, "rb") as f:
+        cells = decode_workbook(f.read())
+    assert cells == [("Data", 2, 2, "in line"), ("Data", 2, 4, "1.5"), ("Data", 5, 27, "Tea,  avg"), ("Data", 5, 28, "($/kg)")]
+
+
+def test_landed_cells_round_trip(spark, sf_small):
+    cells = read_table(spark, sf_small, "workbook_cells").toPandas()
+    landing = tempfile.mkdtemp(prefix="books-")
+    for name, g in cells.groupby("file_name"):
+        path = os.path.join(landing, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        sheets = {s: list(zip(h.row_idx, h.col_idx, h.cell)) for s, h in g.groupby("sheet")}
+        write_workbook(path, sheets, numbers_as_values=name.startswith("monitor/"))
+    got = workbook_scan(spark, landing).toPandas()
+    key = ["file_name", "sheet", "row_idx", "col_idx", "cell"]
+    a = sorted(map(tuple, got[key].itertuples(index=False)))
+    b = sorted(map(tuple, cells[key].itertuples(index=False)))
+    assert a == b
+    prices = sheet_scan(spark, landing, "Monthly Prices", skip_rows=4)
+    assert prices.where("row_idx <= 4").count() == 0
+    assert prices.count() == int(((cells.sheet == "Monthly Prices") & (cells.row_idx > 4)).sum())
