@@ -26,6 +26,7 @@ from macropanel.functions.periods import (
     period_end,
     period_start,
 )
+from macropanel.operators.lookup import bounded_broadcast, drop_listed
 from macropanel.sources.store import replace_snapshot
 from macropanel.sources.tables import read_table
 
@@ -94,7 +95,7 @@ def latest_release_of(rows: DataFrame, dataset: str | None = None) -> DataFrame:
     if dataset is not None:
         rows = rows.where(F.col("dataset") == F.lit(dataset))
     latest = rows.groupBy("dataset").agg(F.max("release").alias("release"))
-    return rows.join(F.broadcast(latest), ["dataset", "release"], "left_semi")
+    return rows.join(bounded_broadcast(latest), ["dataset", "release"], "left_semi")
 
 
 # ---------------------------------------------------------------------------
@@ -186,8 +187,6 @@ def period_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_codes_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines whose country or subject code is missing from the master sheets."""
-    from macropanel.operators.lookup import drop_listed
-
     rows = read_table(spark, data_dir, "release_rows").select("location", "subject", "release", *LINE_ID)
     countries = read_table(spark, data_dir, "country_master").select(F.col("iso3").alias("location")).distinct()
     subjects = read_table(spark, data_dir, "subject_labels").select("subject").distinct()
