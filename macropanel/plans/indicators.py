@@ -96,7 +96,8 @@ def cross_country_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_value_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most recent period, value and source release of every series."""
     cur = with_period_start(load_current_values(spark, data_dir))
-    latest = F.max_by(F.struct("time", "value", "release"), "period_start")
+    order = F.when(F.col("period_start").isNotNull(), F.struct("period_start", "time"))
+    latest = F.max_by(F.struct("time", "value", "release"), order)
     return (
         cur.groupBy(*SERIES)
         .agg(latest.alias("_l"))
@@ -249,9 +250,12 @@ FROM current"""
 # Latest period and value of every series.
 LATEST_VALUE_PER_SERIES_SQL = CURRENT_WITH_PERIODS_CTE + """
 SELECT dataset, subject, location, frequency, measure,
-       arg_max("time", period_start) AS "time", arg_max(value, period_start) AS value,
-       arg_max(release, period_start) AS release
-FROM cp GROUP BY dataset, subject, location, frequency, measure"""
+       arg_max("time", (period_start, "time")) AS "time", arg_max(value, (period_start, "time")) AS value,
+       arg_max(release, (period_start, "time")) AS release
+FROM cp WHERE period_start IS NOT NULL GROUP BY dataset, subject, location, frequency, measure
+UNION ALL
+SELECT dataset, subject, location, frequency, measure, NULL, NULL, NULL
+FROM cp GROUP BY dataset, subject, location, frequency, measure HAVING count(period_start) = 0"""
 
 # Missing periods strictly inside each series' span.
 GAP_REPORT_SQL = CURRENT_WITH_PERIODS_CTE + """,
