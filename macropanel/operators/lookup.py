@@ -7,26 +7,41 @@ that grows with the data cannot exhaust executor memory.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is shipped whole to every executor.
+# Largest lookup that is shipped whole to every executor: rows and bytes.
 BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
+# Per-row overhead assumed on top of the column bytes.
+_ROW_OVERHEAD_BYTES = 16
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df``.
+def lookup_size(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[int, int]:
+    """Rows and approximate bytes of a lookup, reading at most ``max_rows + 1`` rows.
 
-    The check reads at most ``max_rows + 1`` rows of the lookup.
+    Bytes are the text length of every value plus a small per-row overhead,
+    measured on the data rather than estimated from the schema.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    sample = df.limit(max_rows + 1)
+    width = sum(
+        (F.coalesce(F.octet_length(F.col(f"`{c}`").cast("string")), F.lit(0)) for c in df.columns),
+        F.lit(_ROW_OVERHEAD_BYTES),
+    )
+    row = sample.agg(F.count(F.lit(1)).alias("n"), F.sum(width).alias("b")).first()
+    return int(row["n"]), int(row["b"] or 0)
+
 
+def bounded_broadcast(
+    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
+) -> DataFrame:
+    """``broadcast(df)`` when it holds at most ``max_rows`` rows and about
+    ``max_bytes`` bytes; otherwise ``df``, joined by shuffle.
 
-def _null_safe_on(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]) -> Column:
-    return reduce(lambda a, b: a & b, [left[lc].eqNullSafe(right[rc]) for lc, rc in pairs])
+    The check is one small job over at most ``max_rows + 1`` rows.
+    """
+    n, size = lookup_size(df, max_rows)
+    return F.broadcast(df) if n <= max_rows and size <= max_bytes else df
 
 
 def attach_metadata(obs: DataFrame, meta: DataFrame, on: str | list[str]) -> DataFrame:

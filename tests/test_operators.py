@@ -181,6 +181,9 @@ def test_bounded_broadcast_falls_back(spark):
     df = spark.range(10)
     assert lookup.bounded_broadcast(df, max_rows=100) is not df
     assert lookup.bounded_broadcast(df, max_rows=5) is df
+    assert lookup.bounded_broadcast(df, max_bytes=50) is df
+    n, size = lookup.lookup_size(spark.createDataFrame([("abc", None)], "a string, b string"))
+    assert (n, size) == (1, 3 + 16)
     assert math.isclose(1.0, 1.0)
 
 
