@@ -14,7 +14,6 @@ from html.parser import HTMLParser
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from macropanel.executor_code import ship_by_value
 

@@ -25,6 +25,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from macropanel.operators.lookup import bounded_broadcast
 from macropanel.plans.quotes import QUOTE_COLUMNS, merge_history, newest_rows, table_rows_frame
 from macropanel.plans.releases import KEY
 from macropanel.plans.series import (
@@ -33,8 +34,7 @@ from macropanel.plans.series import (
     requested_series,
     successful,
 )
-from macropanel.operators.lookup import bounded_broadcast
-from macropanel.sources.store import read_latest, scope_name, store_root, table_dir, write_version
+from macropanel.sources.store import list_versions, read_latest, scope_name, store_root, table_dir, write_version
 from macropanel.sources.tables import table_path
 
 
@@ -82,8 +82,6 @@ def run_fold(
     micro-batch, writing version ``batch_id`` of the table at ``folder``."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        from macropanel.sources.store import list_versions
-
         if batch_id in list_versions(batch.sparkSession, folder):
             return
         old = read_latest(batch.sparkSession, folder)
