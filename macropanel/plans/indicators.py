@@ -1,9 +1,9 @@
 """Analytics over current indicator values: growth, ranks, gaps, outliers.
 
 Every job here starts from :func:`macropanel.plans.releases.load_current_values`,
-whose output is hash-partitioned by series.  Windows and groupings keyed by
-the series reuse that partitioning, so most jobs run with the single shuffle
-of the current-values step.
+one row per indicator key.  Windows keyed by the series shuffle those rows,
+not the landed lines, so a series holds at most one row per period however
+many lines landed for it.
 """
 
 from __future__ import annotations

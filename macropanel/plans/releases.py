@@ -4,13 +4,19 @@ A landed release line is one data line of a provider CSV release.  Lines can
 land twice (whole-row copies share ``file_name`` and ``line_no``), later
 releases revise earlier values, and some lines land late.
 
-Partitioning: every job that works per indicator series repartitions the
-lines once by the series columns ``(dataset, subject, location, frequency,
-measure)``.  That hash partitioning satisfies every later grouping and window
-that includes those columns (dedupe, per-release mean, newest release, lags
-and rolling frames), so a chain of them costs a single shuffle.  A series is
-bounded by the calendar (periods x releases), so no partition grows with the
-number of countries or lines, even when one country holds a large share.
+Skew: any one key, series, country or group of landed copies may hold a
+large share of the lines, so no exchange here carries raw lines keyed by
+anything hot.  Every step aggregates map-side before it shuffles:
+
+1. landed copies collapse in the dedupe's partial aggregate (a group of
+   copies becomes at most one row per task before the exchange);
+2. per-release sums and counts of each key combine map-side, so the
+   exchange carries one partial row per key, release and task;
+3. the newest release per key works on those per-release means.
+
+Series windows (lags, rolling frames, year-ago values) run on current values,
+one row per key, so a series holds at most one row per period however many
+lines, releases or copies landed for it.
 """
 
 from __future__ import annotations
@@ -39,13 +45,15 @@ LINE_ID = ["file_name", "line_no"]
 # Building blocks
 
 
-def lines_by_series(rows: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """Release lines, each counted once, hash-partitioned by series.
+def key_lines(rows: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """Release lines, each counted once, with key, release and line columns.
 
-    ``cols`` limits the columns carried through the shuffle.
+    ``cols`` adds columns to carry.  Copies share every column, so the dedupe
+    on the line id keeps whole lines; its partial aggregate runs before the
+    shuffle.
     """
     keep = list(dict.fromkeys([*KEY, "release", *LINE_ID, *(cols or [])]))
-    return rows.select(*keep).repartition(*SERIES).dropDuplicates([*KEY, *LINE_ID])
+    return rows.select(*keep).dropDuplicates(LINE_ID)
 
 
 def release_lines(rows: DataFrame) -> DataFrame:
@@ -71,9 +79,7 @@ def current_values(lines: DataFrame, as_of: str | None = None) -> DataFrame:
     With ``as_of``, only releases labelled at most ``as_of`` count, which
     gives the table as it was known then.
     """
-    if as_of is not None:
-        lines = lines.where(F.col("release") <= F.lit(as_of))
-    means = per_release_means(lines)
+    means = per_release_means(lines if as_of is None else lines.where(F.col("release") <= F.lit(as_of)))
     return means.groupBy(*KEY).agg(
         F.max("release").alias("release"),
         F.max_by("value", "release").alias("value"),
@@ -81,9 +87,15 @@ def current_values(lines: DataFrame, as_of: str | None = None) -> DataFrame:
 
 
 def load_current_values(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
-    """Current values of every key, partitioned by series."""
-    lines = lines_by_series(read_table(spark, data_dir, "release_rows"), ["value"])
-    return current_values(lines, as_of)
+    """Current values of every key (one row per key).
+
+    Lines without a usable value and, with ``as_of``, later releases are
+    filtered in the scan, before any shuffle.
+    """
+    rows = read_table(spark, data_dir, "release_rows").where(usable("value"))
+    if as_of is not None:
+        rows = rows.where(F.col("release") <= F.lit(as_of))
+    return current_values(key_lines(rows, ["value"]))
 
 
 def latest_release_of(rows: DataFrame, dataset: str | None = None) -> DataFrame:
@@ -121,7 +133,7 @@ def latest_release_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def release_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revisions of each key between consecutive releases that carry it."""
-    lines = lines_by_series(read_table(spark, data_dir, "release_rows"), ["value"])
+    lines = key_lines(read_table(spark, data_dir, "release_rows").where(usable("value")), ["value"])
     means = per_release_means(lines)
     w = Window.partitionBy(*KEY).orderBy("release")
     return (
@@ -141,7 +153,7 @@ def release_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conflicting_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys with two or more distinct usable values inside one release."""
-    lines = lines_by_series(read_table(spark, data_dir, "release_rows"), ["value"])
+    lines = key_lines(read_table(spark, data_dir, "release_rows"), ["value"])
     v = F.when(usable("value"), F.col("value"))
     return (
         lines.groupBy(*KEY, "release")

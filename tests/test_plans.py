@@ -10,14 +10,42 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _raw_shuffles(plan: str) -> int:
+    """Hash exchanges whose input reaches a scan without any aggregate."""
+    lines = plan.splitlines()
+    raw = 0
+    for i, line in enumerate(lines):
+        if "Exchange hashpartitioning" not in line:
+            continue
+        for below in lines[i + 1 :]:
+            if "Aggregate" in below:
+                break
+            if "Scan " in below or "FileScan" in below:
+                raw += 1
+                break
+    return raw
+
+
 @pytest.mark.parametrize(
     "job",
-    [releases.release_current_values, releases.release_revisions, indicators.yoy_growth, indicators.rolling_mean_12m, timeseries.ar1_forecast],
+    [
+        releases.release_current_values,
+        releases.release_revisions,
+        releases.conflicting_duplicates,
+        indicators.yoy_growth,
+        indicators.rolling_mean_12m,
+        timeseries.ar1_forecast,
+    ],
     ids=lambda j: j.__name__,
 )
-def test_series_chain_plans_one_shuffle(spark, sf_small, job):
-    plan = _plan(job(spark, sf_small))
-    assert plan.count("Exchange hashpartitioning") == 1, plan
+def test_release_chains_aggregate_before_every_shuffle(spark, sf_small, job):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = job(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("Exchange hashpartitioning") >= 1
+    assert _raw_shuffles(plan) == 0, plan
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
 
