@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macropanel.operators.lookup import bounded_broadcast
@@ -105,14 +105,25 @@ RELEASE_STORE_COLUMNS = [*KEY, "release", "file_name", "line_no", "unit", "value
 
 def newest_release_rows(rows: DataFrame) -> DataFrame:
     """Per key, the whole row of the greatest release, then the smallest
-    (file_name, line_no); NaN values become null."""
-    w = Window.partitionBy(*KEY).orderBy(F.col("release").desc(), "file_name", "line_no")
-    best = rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-    return best.select(*RELEASE_STORE_COLUMNS).withColumn("value", F.nanvl("value", F.lit(None).cast("double")))
+    (file_name, line_no); NaN values become null.
+
+    Two aggregates, each combining map-side: the first line of each key and
+    release, then the newest release of each key.  Landed copies and keys
+    with many lines never meet in one task as raw rows.
+    """
+    row = F.struct("file_name", "line_no", "unit", "value")
+    per_release = rows.groupBy(*KEY, "release").agg(F.min_by(row, F.struct("file_name", "line_no")).alias("_r"))
+    newest = per_release.groupBy(*KEY).agg(F.max_by(F.struct("release", "_r"), "release").alias("_n"))
+    return newest.select(
+        *KEY,
+        F.col("_n.release").alias("release"),
+        *[F.col(f"_n._r.{c}").alias(c) for c in ["file_name", "line_no", "unit"]],
+        F.nanvl(F.col("_n._r.value"), F.lit(None).cast("double")).alias("value"),
+    )
 
 
 def fold_release_batch(batch: DataFrame, old: DataFrame | None) -> DataFrame:
-    rows = batch.select(*RELEASE_STORE_COLUMNS).dropDuplicates(["file_name", "line_no"])
+    rows = batch.select(*RELEASE_STORE_COLUMNS)
     if old is not None:
         rows = rows.unionByName(old.select(*RELEASE_STORE_COLUMNS))
     return newest_release_rows(rows)
