@@ -252,10 +252,7 @@ def monitor_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_snapshot(names, "monitor_countries", data_dir)
 
 
-def monitor_country_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Matches monitor country names to country master codes, ignoring case
-    and surrounding white space; a name with exactly one code gets it."""
-    names = monitor_long_frame(spark, data_dir).select("country").distinct()
+def reconcile_frame(spark: SparkSession, data_dir: str, names: DataFrame) -> DataFrame:
     master = read_table(spark, data_dir, "country_master").select(
         F.lower(strip_space("name_en")).alias("_k"), "iso3"
     ).where(F.col("_k").isNotNull())
@@ -269,6 +266,24 @@ def monitor_country_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def monitor_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wide monitor table keyed by period, frequency and indicator attributes,
+    one column per 3-letter country code.  Names that match no code, or more
+    than one, are left out; two names of one code are averaged."""
+    long = monitor_long_frame(spark, data_dir)
+    codes = reconcile_frame(spark, data_dir, long.select("country").distinct()).where(F.col("iso3").isNotNull())
+    coded = long.join(bounded_broadcast(codes.select("country", "iso3")), "country", "inner")
+    index = ["period", "frequency", "indicator", "dataset", "seasonal_adjustment", "category"]
+    return replace_snapshot(pivot_mean(coded, index, "iso3", "value"), "monitor_panel", data_dir)
+
+
+def monitor_country_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches monitor country names to country master codes, ignoring case
+    and surrounding white space; a name with exactly one code gets it."""
+    names = monitor_long_frame(spark, data_dir).select("country").distinct()
+    return reconcile_frame(spark, data_dir, names)
+
+
 def workbook_sheet_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Layout profile of every decoded sheet: cells, rows, width, body rows
     with no period cell and body cells that are not numbers."""
@@ -409,3 +424,18 @@ SELECT file_name, sheet, sum(n)::BIGINT AS n_cells, count(*) AS n_rows, max(max_
        count(*) FILTER (WHERE row_idx >= 2 AND has_period = 0) AS n_blank_period_rows,
        sum(CASE WHEN row_idx >= 2 THEN non_numeric ELSE 0 END)::BIGINT AS n_non_numeric
 FROM per_row GROUP BY file_name, sheet"""
+
+# Monthly commodity prices by unit from the wide file, with definitions.
+COMMODITY_UNIT_LONG_SQL = """
+WITH w AS (SELECT * FROM commodity_wide WHERE unit_name IN ('Index', 'US Dollars')),
+l AS (UNPIVOT w ON COLUMNS('^y[0-9]{4}m[0-9]{1,2}$') INTO NAME month_col VALUE value),
+p AS (
+    SELECT commodity_name, unit_name,
+           regexp_extract(month_col, '^y([0-9]{4})m', 1) || '-' || lpad(regexp_extract(month_col, 'm([0-9]{1,2})$', 1), 2, '0') AS period,
+           value
+    FROM l WHERE value IS NOT NULL AND NOT isnan(value)
+),
+d AS (SELECT DISTINCT commodity_name, value AS definition FROM commodity_metadata WHERE attribute = 'Commodity Definition')
+SELECT p.period, p.commodity_name AS commodity, d.definition, p.unit_name AS unit, avg(p.value) AS value
+FROM p JOIN d ON p.commodity_name = d.commodity_name
+GROUP BY ALL"""

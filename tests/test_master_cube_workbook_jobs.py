@@ -24,6 +24,7 @@ CASES = [
     (wb.monitor_countries, wb.MONITOR_COUNTRIES_SQL),
     (wb.monitor_country_reconcile, wb.MONITOR_COUNTRY_RECONCILE_SQL),
     (wb.workbook_sheet_profile, wb.WORKBOOK_SHEET_PROFILE_SQL),
+    (wb.commodity_unit_long, wb.COMMODITY_UNIT_LONG_SQL),
 ]
 
 
@@ -46,3 +47,15 @@ def test_commodity_unit_panel_units(spark, sf_small):
     wide = wb.commodity_unit_panel(spark, sf_small)
     assert wide.columns == ["period", "commodity", "definition", "Index", "US Dollars"]
     assert wide.count() > 0
+
+
+def test_monitor_panel_is_wide_form_of_coded_long(spark, sf_small):
+    long = wb.monitor_long_frame(spark, sf_small)
+    codes = wb.reconcile_frame(spark, sf_small, long.select("country").distinct()).where("iso3 is not null")
+    coded = long.join(codes.select("country", "iso3"), "country")
+    wide = wb.monitor_panel(spark, sf_small)
+    labels = sorted(r[0] for r in coded.select("iso3").distinct().collect())
+    assert wide.columns[6:] == labels
+    index = ["period", "frequency", "indicator", "dataset", "seasonal_adjustment", "category"]
+    n_cells = wide.select(sum(F.col(c).isNotNull().cast("int") for c in labels).alias("n")).agg(F.sum("n")).first()[0]
+    assert n_cells == coded.select(*index, "iso3").distinct().count()
