@@ -182,7 +182,7 @@ def quote_weekly_ohlc(spark: SparkSession, data_dir: str) -> DataFrame:
     hist = history_frame(spark, data_dir)
     nums = hist.select(
         "instrument",
-        F.to_date("date").alias("d"),
+        F.try_to_date("date", "yyyy-MM-dd").alias("d"),
         *[parse_number(c, strict=True, what=c).alias(c) for c in ["open", "high", "low", "close"]],
     )
     weekly = nums.withColumn("week_start", F.to_date(F.date_trunc("week", F.col("d"))))

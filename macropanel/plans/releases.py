@@ -172,7 +172,7 @@ def landing_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late lines landed after the first day of their release month."""
     rows = read_table(spark, data_dir, "release_rows")
     lines = rows.select("dataset", "release", *LINE_ID, "landed_at").dropDuplicates(LINE_ID)
-    start = F.to_date(F.concat(F.col("release"), F.lit("-01")), "yyyy-MM-dd")
+    start = F.try_to_date(F.concat(F.col("release"), F.lit("-01")), "yyyy-MM-dd")
     lag = F.datediff(F.to_date("landed_at"), start).cast("bigint")
     return (
         lines.withColumn("lag_days", lag)
@@ -340,7 +340,7 @@ HAVING count(DISTINCT CASE WHEN NOT isnan(value) THEN value END) >= 2"""
 LANDING_LAG_REPORT_SQL = f"""WITH {RELEASE_LINES_CTE},
 lagged AS (
     SELECT dataset, release, landed_at,
-           date_diff('day', CAST(release || '-01' AS DATE), CAST(landed_at AS DATE)) AS lag_days
+           date_diff('day', TRY_CAST(release || '-01' AS DATE), CAST(landed_at AS DATE)) AS lag_days
     FROM lines
 )
 SELECT dataset, release, count(*) AS n_rows, count(*) FILTER (WHERE lag_days > 45) AS n_late,

@@ -111,7 +111,7 @@ def observation_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     obs = observation_rows(newest_successful(spark, data_dir, "observations"), ["series_id"])
     return obs.where(is_usable_text()).select(
         "series_id",
-        F.to_date("date").alias("period"),
+        F.try_to_date("date", "yyyy-MM-dd").alias("period"),
         F.col("value").try_cast("double").alias("value"),
     )
 
@@ -214,7 +214,7 @@ def series_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     obs = observation_rows(responses, ["response_id"]).where(is_usable_text())
     obs = obs.select(
-        "response_id", F.to_date("date").alias("period"), F.col("value").try_cast("double").alias("value")
+        "response_id", F.try_to_date("date", "yyyy-MM-dd").alias("period"), F.col("value").try_cast("double").alias("value")
     ).where(F.col("value").isNotNull())
     obs = obs.join(numbered.select("response_id", "series_id", "fetch_no"), "response_id")
     w = Window.partitionBy("series_id", "period").orderBy("fetch_no")
@@ -242,8 +242,8 @@ def series_coverage_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     obs = observation_rows(newest_successful(spark, data_dir, "observations"), ["series_id"])
     missing = F.col("value").isin(MISSING_MARK, "")
     return obs.groupBy("series_id").agg(
-        F.min(F.to_date("date")).alias("first_period"),
-        F.max(F.to_date("date")).alias("last_period"),
+        F.min(F.try_to_date("date", "yyyy-MM-dd")).alias("first_period"),
+        F.max(F.try_to_date("date", "yyyy-MM-dd")).alias("last_period"),
         F.count(F.when(is_usable_text(), True)).alias("n_obs"),
         F.count(F.when(missing, True)).alias("n_missing"),
     )
@@ -279,7 +279,7 @@ newest_items AS (
 
 _OBS_CTE = "WITH " + _REQUESTED_CTE + """,
 obs AS (
-    SELECT series_id, CAST(o.date AS DATE) AS period, TRY_CAST(o.value AS DOUBLE) AS value
+    SELECT series_id, TRY_CAST(o.date AS DATE) AS period, TRY_CAST(o.value AS DOUBLE) AS value
     FROM newest_items WHERE o.value IS NOT NULL AND o.value <> '.' AND o.value <> ''
 )"""
 
@@ -343,7 +343,7 @@ items AS (
     FROM ok
 ),
 vals AS (
-    SELECT series_id, response_id, fetch_no, CAST(o.date AS DATE) AS period, TRY_CAST(o.value AS DOUBLE) AS value
+    SELECT series_id, response_id, fetch_no, TRY_CAST(o.date AS DATE) AS period, TRY_CAST(o.value AS DOUBLE) AS value
     FROM items WHERE o.value <> '.' AND o.value <> '' AND TRY_CAST(o.value AS DOUBLE) IS NOT NULL
 )
 SELECT b.series_id, b.period, a.response_id AS prev_response_id, b.response_id,
@@ -353,7 +353,7 @@ WHERE a.value <> b.value"""
 
 # Span and counts of each requested series' newest successful response.
 SERIES_COVERAGE_STATS_SQL = "WITH " + _REQUESTED_CTE + """
-SELECT series_id, min(CAST(o.date AS DATE)) AS first_period, max(CAST(o.date AS DATE)) AS last_period,
+SELECT series_id, min(TRY_CAST(o.date AS DATE)) AS first_period, max(TRY_CAST(o.date AS DATE)) AS last_period,
        count(*) FILTER (WHERE o.value IS NOT NULL AND o.value <> '.' AND o.value <> '') AS n_obs,
        count(*) FILTER (WHERE o.value IN ('.', '')) AS n_missing
 FROM newest_items GROUP BY series_id"""

@@ -197,7 +197,7 @@ def fold_series_batch(requested: DataFrame):
         obs = obs.where(F.col("value").isNotNull() & (F.col("value") != MISSING_MARK) & (F.col("value") != ""))
         obs = obs.select(
             "series_id",
-            F.to_date("date").alias("period"),
+            F.try_to_date("date", "yyyy-MM-dd").alias("period"),
             F.col("value").try_cast("double").alias("value"),
             "requested_at",
             "response_id",
@@ -265,6 +265,6 @@ items AS (
     FROM api_responses
     WHERE endpoint = 'observations' AND status = 200 AND series_id IN (SELECT series_id FROM requested)
 )
-SELECT series_id, CAST(o.date AS DATE) AS period, TRY_CAST(o.value AS DOUBLE) AS value
+SELECT series_id, TRY_CAST(o.date AS DATE) AS period, TRY_CAST(o.value AS DOUBLE) AS value
 FROM items WHERE o.value IS NOT NULL AND o.value <> '.' AND o.value <> ''
-QUALIFY row_number() OVER (PARTITION BY series_id, CAST(o.date AS DATE) ORDER BY requested_at DESC, response_id DESC) = 1"""
+QUALIFY row_number() OVER (PARTITION BY series_id, TRY_CAST(o.date AS DATE) ORDER BY requested_at DESC, response_id DESC) = 1"""
