@@ -60,6 +60,7 @@ def write_workbook(path: str, sheets: dict[str, list[tuple[int, int, str]]], num
 
 
 def test_decode_handles_inline_rich_and_skipped_cells():
+    # Made-up workbook: inline text, a rich-text shared string, a number and an empty cell.
     folder = tempfile.mkdtemp(prefix="xlsx-")
     path = os.path.join(folder, "t.xlsx")
     sheet = (
