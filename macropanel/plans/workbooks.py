@@ -2,9 +2,10 @@
 
 Workbooks land decoded as one row per non-empty cell ``(file_name, sheet,
 row_idx, col_idx, cell)``.  Header rows and the period column are attached to
-body cells with windows over ``(file, sheet, row)`` and ``(file, sheet,
-column)``: each window shuffles the cells once, and a workbook row or column
-is bounded by the sheet's width or the calendar, however many files land.
+body cells by joins on ``(file, sheet, column)`` and ``(file, sheet, row)``.
+Those label tables hold one row per sheet column or row, far fewer than the
+cells, so they are broadcast after a size check and the cells stay where
+they were read; past the bound the joins shuffle instead.
 """
 
 from __future__ import annotations
@@ -50,17 +51,21 @@ def flatten_header(cells: DataFrame, header_rows: dict[str, int], first_body_row
     ``header_rows`` maps an output name to a header row number; an absent
     header cell is empty text.  Body rows are those from ``first_body_row``
     whose column-1 cell exists; column 1 itself is not a body cell.
+
+    Row labels (one per sheet row) and column headers (one per sheet column)
+    are small next to the cells, so they are attached by size-checked
+    broadcast joins and the cells are never shuffled.
     """
-    by_row = Window.partitionBy(*SHEET_KEY, "row_idx")
-    by_col = Window.partitionBy(*SHEET_KEY, "col_idx")
-    out = cells.withColumn("row_label", F.max(F.when(F.col("col_idx") == 1, F.col("cell"))).over(by_row))
-    for name, r in header_rows.items():
-        out = out.withColumn(
-            name, F.coalesce(F.max(F.when(F.col("row_idx") == r, F.col("cell"))).over(by_col), F.lit(""))
-        )
-    return out.where(
-        (F.col("row_idx") >= first_body_row) & (F.col("col_idx") >= 2) & F.col("row_label").isNotNull()
+    row_labels = cells.where(F.col("col_idx") == 1).select(*SHEET_KEY, "row_idx", F.col("cell").alias("row_label"))
+    headers = (
+        cells.where(F.col("row_idx").isin(list(header_rows.values())) & (F.col("col_idx") >= 2))
+        .groupBy(*SHEET_KEY, "col_idx")
+        .agg(*[F.max(F.when(F.col("row_idx") == r, F.col("cell"))).alias(n) for n, r in header_rows.items()])
     )
+    body = cells.where((F.col("row_idx") >= first_body_row) & (F.col("col_idx") >= 2))
+    body = body.join(bounded_broadcast(row_labels), [*SHEET_KEY, "row_idx"], "inner")
+    body = body.join(bounded_broadcast(headers), [*SHEET_KEY, "col_idx"], "left")
+    return body.withColumns({n: F.coalesce(F.col(n), F.lit("")) for n in header_rows})
 
 
 def commodity_columns(cells: DataFrame) -> DataFrame:
@@ -216,14 +221,19 @@ def monitor_long_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = bounded_broadcast(catalog)
     cells = monitor_files(read_table(spark, data_dir, "workbook_cells"))
     cells = cells.join(catalog.select("dataset").distinct(), "dataset", "left_semi")
-    by_row = Window.partitionBy(*SHEET_KEY, "row_idx")
-    by_col = Window.partitionBy(*SHEET_KEY, "col_idx")
-    body = (
-        cells.withColumn("_period", F.max(F.when(F.col("col_idx") == 1, F.col("cell"))).over(by_row))
-        .withColumn("country", F.max(F.when(F.col("row_idx") == 1, F.col("cell"))).over(by_col))
-        .where((F.col("row_idx") >= 2) & (F.col("col_idx") >= 2))
-        .where(F.col("_period").isNotNull() & (F.trim("_period") != ""))
+    # Period labels (column 1) and country names (row 1) are small next to
+    # the cells; size-checked broadcast joins attach them without shuffling
+    # the cells.
+    periods = cells.where((F.col("col_idx") == 1) & (F.col("row_idx") >= 2)).select(
+        *SHEET_KEY, "row_idx", F.col("cell").alias("_period")
+    )
+    periods = periods.where(F.col("_period").isNotNull() & (F.trim("_period") != ""))
+    names = cells.where((F.col("row_idx") == 1) & (F.col("col_idx") >= 2)).select(
+        *SHEET_KEY, "col_idx", F.col("cell").alias("country")
     )
+    body = cells.where((F.col("row_idx") >= 2) & (F.col("col_idx") >= 2))
+    body = body.join(bounded_broadcast(periods), [*SHEET_KEY, "row_idx"], "inner")
+    body = body.join(bounded_broadcast(names), [*SHEET_KEY, "col_idx"], "left")
     rows = body.select(
         normalize_period("_period", "sheet").alias("period"),
         F.col("sheet").alias("frequency"),
@@ -270,7 +280,9 @@ def monitor_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide monitor table keyed by period, frequency and indicator attributes,
     one column per 3-letter country code.  Names that match no code, or more
     than one, are left out; two names of one code are averaged."""
-    long = monitor_long_frame(spark, data_dir)
+    # The consolidated table feeds both the name matching and the pivot; it
+    # is stored once (it is the consolidated export) and read back.
+    long = replace_snapshot(monitor_long_frame(spark, data_dir), "monitor_long", data_dir)
     codes = reconcile_frame(spark, data_dir, long.select("country").distinct()).where(F.col("iso3").isNotNull())
     coded = long.join(bounded_broadcast(codes.select("country", "iso3")), "country", "inner")
     index = ["period", "frequency", "indicator", "dataset", "seasonal_adjustment", "category"]
