@@ -200,32 +200,53 @@ def series_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_snapshot(pivot_mean(long, index, "indicator_name", "value"), "series_panel", data_dir)
 
 
+def previous_fetches(responses: DataFrame) -> DataFrame:
+    """``(response_id, prev_response_id)``: each fetch and the fetch just
+    before it in its series, ordered by ``requested_at`` then id.
+
+    Fetches are ordered within (series, day) buckets, and the first fetch of
+    a day takes the last fetch of the series' previous day from one summary
+    row per series and day.  A series fetched far more often than others is
+    thus spread over its days instead of sorted in one task.
+    """
+    resp = responses.select("series_id", "requested_at", "response_id").withColumn(
+        "_day", F.to_date("requested_at")
+    )
+    in_day = Window.partitionBy("series_id", "_day").orderBy("requested_at", "response_id")
+    resp = resp.withColumn("_prev_in_day", F.lag("response_id").over(in_day))
+    days = resp.groupBy("series_id", "_day").agg(F.max(F.struct("requested_at", "response_id")).alias("_last"))
+    by_day = Window.partitionBy("series_id").orderBy("_day")
+    days = days.select("series_id", "_day", F.lag(F.col("_last.response_id")).over(by_day).alias("_prev_day"))
+    linked = resp.join(days, ["series_id", "_day"], "inner")
+    return linked.select(
+        "response_id", F.coalesce("_prev_in_day", "_prev_day").alias("prev_response_id")
+    ).where(F.col("prev_response_id").isNotNull())
+
+
 def series_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values that changed between consecutive successful fetches of a series.
 
-    Fetches are numbered per series from the small columns only; the
-    observations are then compared per (series, period), which spreads a
-    heavily fetched series over its periods.
+    Each fetch is paired with the one before it (:func:`previous_fetches`);
+    observations are then matched on (series, period, response), which
+    spreads a heavily fetched series over its periods and fetches.
     """
     responses = successful(read_table(spark, data_dir, "api_responses"), "observations")
-    order = Window.partitionBy("series_id").orderBy("requested_at", "response_id")
-    numbered = responses.select("series_id", "requested_at", "response_id").withColumn(
-        "fetch_no", F.row_number().over(order)
-    )
-    obs = observation_rows(responses, ["response_id"]).where(is_usable_text())
+    obs = observation_rows(responses, ["series_id", "response_id"]).where(is_usable_text())
     obs = obs.select(
-        "response_id", F.try_to_date("date", "yyyy-MM-dd").alias("period"), F.col("value").try_cast("double").alias("value")
+        "series_id",
+        "response_id",
+        F.try_to_date("date", "yyyy-MM-dd").alias("period"),
+        F.col("value").try_cast("double").alias("value"),
     ).where(F.col("value").isNotNull())
-    obs = obs.join(numbered.select("response_id", "series_id", "fetch_no"), "response_id")
-    w = Window.partitionBy("series_id", "period").orderBy("fetch_no")
-    lagged = (
-        obs.withColumn("prev_fetch", F.lag("fetch_no").over(w))
-        .withColumn("prev_response_id", F.lag("response_id").over(w))
-        .withColumn("prev_value", F.lag("value").over(w))
+    cur = obs.join(previous_fetches(responses), "response_id", "inner")
+    prev = obs.select(
+        "series_id",
+        "period",
+        F.col("response_id").alias("prev_response_id"),
+        F.col("value").alias("prev_value"),
     )
-    return lagged.where(
-        (F.col("prev_fetch") == F.col("fetch_no") - 1) & (F.col("value") != F.col("prev_value"))
-    ).select(
+    pairs = cur.join(prev, ["series_id", "period", "prev_response_id"], "inner")
+    return pairs.where(F.col("value") != F.col("prev_value")).select(
         "series_id",
         "period",
         "prev_response_id",
