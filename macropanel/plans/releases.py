@@ -248,7 +248,12 @@ def release_row_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine table.
     """
     checked = validated_lines(spark, data_dir)
-    replace_snapshot(checked.where(F.col("reason").isNull()).drop("reason"), "release_valid_lines", data_dir)
+    replace_snapshot(
+        checked.where(F.col("reason").isNull()).drop("reason"),
+        "release_valid_lines",
+        data_dir,
+        partition_by=["dataset", "release"],
+    )
     bad = checked.where(F.col("reason").isNotNull()).select(*LINE_ID, "reason")
     return replace_snapshot(bad, "release_quarantine", data_dir)
 

@@ -120,10 +120,12 @@ def write_version(
         version = (versions[-1] + 1) if versions else 0
     path = version_path(folder, version)
     if version not in versions:
-        writer = df.write.mode("overwrite")
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+            # Adaptive execution splits skewed and merges small partitions
+            # of a rebalance, so each folder gets files of a sensible size.
+            df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        else:
+            df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
