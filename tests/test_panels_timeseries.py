@@ -109,3 +109,26 @@ def test_nowcast_matches_numpy_regression(spark, sf_small):
         slope, intercept = np.polyfit(x, y, 1)
         assert np.allclose(g["nowcast"], intercept + slope * g["lead"], rtol=1e-6)
         assert (g["time"] > s["time"].max()).all()
+
+
+def test_seasonal_adjustment_quarterly(spark):
+    import datetime as dt
+    import tempfile
+
+    # Made-up quarterly series: a trend plus a fixed quarterly pattern.
+    pattern = [2.0, -1.0, 0.5, -1.5]
+    rows = []
+    for i in range(24):
+        y, q = 2000 + i // 4, i % 4 + 1
+        rows.append(("short_term", "S", "BBB", "Q", "ST", f"{y}-Q{q}", "2025-01", f"q{i}", i, 10 + 0.5 * i + pattern[q - 1], dt.datetime(2025, 1, 2)))
+    df = spark.createDataFrame(
+        rows,
+        "dataset string, subject string, location string, frequency string, measure string, time string, release string, file_name string, line_no bigint, value double, landed_at timestamp_ntz",
+    )
+    d = tempfile.mkdtemp(prefix="sa-q-")
+    df.write.parquet(f"{d}/release_rows.parquet")
+    out = ts.seasonal_adjustment(spark, d).toPandas().sort_values("time")
+    quarters = out["time"].str[-1].astype(int).to_numpy()
+    expected = np.array([pattern[q - 1] - np.mean(pattern) for q in quarters])
+    assert np.allclose(out["seasonal"].to_numpy(), expected, atol=1e-9)
+    assert np.allclose(out["adjusted"], out["value"] - out["seasonal"])

@@ -7,6 +7,8 @@ import re
 import numpy as np
 import pandas as pd
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from macropanel.plans import quotes as q
 from macropanel.sources.html_tables import parse_table
@@ -136,3 +138,31 @@ def test_prices_in_krw(spark, sf_small):
     out = q.commodity_prices_in_krw(spark, sf_small).toPandas()
     assert (out["item"].str.contains("$", regex=False)).all()
     assert np.allclose(out["value_krw"], out["value"] * out["usd_krw"])
+
+
+cell_text = st.text(alphabet=st.characters(codec="utf-8", exclude_characters="<>&\r"), max_size=8)
+
+
+@settings(max_examples=60, deadline=None)
+@given(
+    headers=st.lists(cell_text, min_size=1, max_size=4),
+    rows=st.lists(st.lists(cell_text, max_size=5), max_size=6),
+    wrap=st.booleans(),
+)
+def test_parse_table_on_generated_tables(headers, rows, wrap):
+    def cell(tag, text):
+        inner = f"<b>{htmllib.escape(text)}</b>" if wrap else htmllib.escape(text)
+        return f"<{tag}>{inner}</{tag}>"
+
+    # Made-up page around a generated table.
+    page = (
+        "<div id='results_box'><table><thead><tr>"
+        + "".join(cell("th", h) for h in headers)
+        + "</tr></thead><tbody>"
+        + "".join("<tr>" + "".join(cell("td", c) for c in r) + "</tr>" for r in rows)
+        + "</tbody></table></div>"
+    )
+    found, got_headers, got_rows = parse_table(page)
+    assert found
+    assert got_headers == headers
+    assert got_rows == rows
