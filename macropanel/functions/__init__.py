@@ -1,0 +1 @@
+"""Column expressions: period labels, text cleanup and number parsing."""

@@ -1,0 +1 @@
+"""Reusable DataFrame operators: filters, lookups, reshaping, history and grouped pandas steps."""

@@ -1,0 +1 @@
+"""Jobs over landed provider data, one module per source family."""

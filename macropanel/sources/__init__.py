@@ -1,0 +1 @@
+"""Readers of landed data and the versioned store for published tables."""
