@@ -81,15 +81,22 @@ def quote_page_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_snapshot(report, "quote_quarantine", data_dir)
 
 
+HISTORY_ORDER_COLUMNS = ["fetched_at", "page_id", "row_no"]
+
+
+def _newest_per_day(rows: DataFrame) -> DataFrame:
+    """Per (instrument, date): the cells of the newest page's row, with its order."""
+    order = F.struct("fetched_at", "page_id", (-F.col("row_no")).alias("neg_row"))
+    best = F.max_by(F.struct(*QUOTE_COLUMNS[1:], *HISTORY_ORDER_COLUMNS), order)
+    return rows.groupBy("instrument", "date").agg(best.alias("_b")).select(
+        "instrument", "date", *[F.col(f"_b.{c}").alias(c) for c in [*QUOTE_COLUMNS[1:], *HISTORY_ORDER_COLUMNS]]
+    )
+
+
 def newest_rows(rows: DataFrame) -> DataFrame:
     """Per instrument and trimmed date, the row of the newest page (greatest
     fetched_at, then page_id), smallest row_no within it, with its order."""
-    keyed = rows.withColumn("date", strip_space("date"))
-    order = F.struct("fetched_at", "page_id", (-F.col("row_no")).alias("neg_row"))
-    best = F.max_by(F.struct(*QUOTE_COLUMNS[1:], "fetched_at", "page_id", "row_no"), order)
-    return keyed.groupBy("instrument", "date").agg(best.alias("_b")).select(
-        "instrument", "date", *[F.col(f"_b.{c}").alias(c) for c in [*QUOTE_COLUMNS[1:], "fetched_at", "page_id", "row_no"]]
-    )
+    return _newest_per_day(rows.withColumn("date", strip_space("date")))
 
 
 def merge_history(fresh: DataFrame, old: DataFrame | None) -> DataFrame:
@@ -97,12 +104,7 @@ def merge_history(fresh: DataFrame, old: DataFrame | None) -> DataFrame:
     the result does not depend on which batch arrived first."""
     if old is None:
         return fresh
-    both = fresh.unionByName(old.select(*fresh.columns))
-    order = F.struct("fetched_at", "page_id", (-F.col("row_no")).alias("neg_row"))
-    best = F.max_by(F.struct(*QUOTE_COLUMNS[1:], "fetched_at", "page_id", "row_no"), order)
-    return both.groupBy("instrument", "date").agg(best.alias("_b")).select(
-        "instrument", "date", *[F.col(f"_b.{c}").alias(c) for c in [*QUOTE_COLUMNS[1:], "fetched_at", "page_id", "row_no"]]
-    )
+    return _newest_per_day(fresh.unionByName(old.select(*fresh.columns)))
 
 
 def history_frame(spark: SparkSession, data_dir: str) -> DataFrame:
