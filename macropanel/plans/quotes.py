@@ -50,10 +50,12 @@ def table_rows_frame(pages: DataFrame) -> DataFrame:
     dec = decoded_pages(pages).where(
         F.col("row_no").isNotNull() & (F.size("cells") == F.size("headers"))
     )
-    cols = [
-        F.try_element_at("cells", F.array_position("headers", F.lit(h)).cast("int")).alias(name)
-        for h, name in QUOTE_HEADERS.items()
-    ]
+    def under(header: str) -> F.Column:
+        # array_position gives 0 for an absent header; index 0 is not valid.
+        pos = F.array_position("headers", F.lit(header)).cast("int")
+        return F.when(pos > 0, F.try_element_at("cells", pos))
+
+    cols = [under(h).alias(name) for h, name in QUOTE_HEADERS.items()]
     return dec.select("page_id", "instrument", "fetched_at", "row_no", *cols)
 
 

@@ -166,3 +166,18 @@ def test_parse_table_on_generated_tables(headers, rows, wrap):
     assert found
     assert got_headers == headers
     assert got_rows == rows
+
+
+def test_absent_header_gives_null(spark):
+    # Made-up page whose table has no volume or change column.
+    html = (
+        "<div id='results_box'><table><thead><tr><th>날짜</th><th>종가</th></tr></thead>"
+        "<tbody><tr><td>2024-01-02</td><td>1,000.5</td></tr></tbody></table></div>"
+    )
+    import datetime as dt
+
+    pages = spark.createDataFrame([(1, "X", dt.datetime(2024, 1, 3), html)], "page_id bigint, instrument string, fetched_at timestamp_ntz, html string")
+    rows = q.table_rows_frame(pages).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert (r.date, r.close, r.open, r.volume, r.change) == ("2024-01-02", "1,000.5", None, None, None)
