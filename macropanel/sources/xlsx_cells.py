@@ -100,7 +100,11 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         out = {"file_name": [], "sheet": [], "row_idx": [], "col_idx": [], "cell": []}
         for name, content in zip(pdf["file_name"], pdf["content"]):
-            for sheet, r, c, text in decode_workbook(bytes(content)):
+            try:
+                cells = decode_workbook(bytes(content))
+            except (zipfile.BadZipFile, KeyError, ElementTree.ParseError) as exc:
+                raise ValueError(f"cannot decode workbook {name}: {exc}") from exc
+            for sheet, r, c, text in cells:
                 out["file_name"].append(name)
                 out["sheet"].append(sheet)
                 out["row_idx"].append(r)

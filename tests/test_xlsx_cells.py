@@ -102,3 +102,14 @@ def test_landed_cells_round_trip(spark, sf_small):
     prices = sheet_scan(spark, landing, "Monthly Prices", skip_rows=4)
     assert prices.where("row_idx <= 4").count() == 0
     assert prices.count() == int(((cells.sheet == "Monthly Prices") & (cells.row_idx > 4)).sum())
+
+
+def test_corrupt_workbook_fails_with_its_name(spark):
+    import pytest
+
+    folder = tempfile.mkdtemp(prefix="bad-xlsx-")
+    # Made-up corrupt file: not a zip archive.
+    with open(os.path.join(folder, "broken.xlsx"), "wb") as f:
+        f.write(b"not a workbook")
+    with pytest.raises(Exception, match="cannot decode workbook broken.xlsx"):
+        workbook_scan(spark, folder).collect()
