@@ -33,11 +33,16 @@ PANEL_INDEX = ["period", "country_ko", "country_en", "income_group", "region"]
 
 
 def labelled_lines(
-    spark: SparkSession, data_dir: str, dataset: str, exclude_unit: str | None
+    spark: SparkSession, data_dir: str, dataset: str, exclude_unit: str | None, all_releases: bool = False
 ) -> DataFrame:
-    """Latest-release lines of ``dataset`` with country and indicator labels."""
+    """Lines of ``dataset`` with country and indicator labels: the latest
+    release, or every release with ``all_releases``."""
     rows = read_table(spark, data_dir, "release_rows")
-    lines = release_lines(latest_release_of(rows, dataset))
+    if all_releases:
+        rows = rows.where(F.col("dataset") == F.lit(dataset))
+    else:
+        rows = latest_release_of(rows, dataset)
+    lines = release_lines(rows)
     if exclude_unit is not None:
         lines = filter_excluding(lines, "unit", exclude_unit)
     countries = read_table(spark, data_dir, "country_master")
@@ -47,9 +52,10 @@ def labelled_lines(
     return out.withColumn("value", nan_to_null("value"))
 
 
-def panel_long(lines: DataFrame, by_frequency: bool) -> DataFrame:
+def panel_long(lines: DataFrame, by_frequency: bool, by_release: bool = False) -> DataFrame:
     """Mean per panel cell after dropping rows missing any label."""
     named = lines.select(
+        *([F.col("release")] if by_release else []),
         F.col("time").alias("period"),
         *([F.col("frequency")] if by_frequency else []),
         F.col("name_ko").alias("country_ko"),
@@ -60,7 +66,13 @@ def panel_long(lines: DataFrame, by_frequency: bool) -> DataFrame:
         "value",
     )
     named = drop_missing(named)
-    keys = [*PANEL_INDEX[:1], *(["frequency"] if by_frequency else []), *PANEL_INDEX[1:], "indicator"]
+    keys = [
+        *(["release"] if by_release else []),
+        *PANEL_INDEX[:1],
+        *(["frequency"] if by_frequency else []),
+        *PANEL_INDEX[1:],
+        "indicator",
+    ]
     return named.groupBy(*keys).agg(F.avg("value").alias("value"))
 
 
@@ -76,6 +88,15 @@ def short_term_long_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("period", "frequency", *PANEL_INDEX[1:], "provider", "indicator", "value")
 
 
+def leading_indicator_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled leading-indicator panel as each release published it:
+    the long panel of every release, keyed by release, for comparing how
+    published cells changed from one release to the next."""
+    lines = labelled_lines(spark, data_dir, "leading", exclude_unit="Percentage", all_releases=True)
+    out = tag_constants(panel_long(lines, by_frequency=False, by_release=True), frequency=MONTHLY_KO, provider=PROVIDER)
+    return out.select("release", *PANEL_INDEX, "frequency", "provider", "indicator", "value")
+
+
 def leading_indicator_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest leading-indicator release without percentage units, labelled and
     averaged per panel cell; stored as the panel snapshot."""
@@ -168,3 +189,20 @@ WHERE dataset = 'leading' AND release = (SELECT max(release) FROM release_rows W
 SHORT_TERM_CATALOG_SQL = """
 SELECT DISTINCT subject, subject_name, measure, unit FROM release_rows WHERE dataset = 'short_term'
 ORDER BY subject NULLS LAST, subject_name NULLS LAST, measure NULLS LAST, unit NULLS LAST"""
+
+# Labelled leading-indicator cells of every release, without percentages.
+LEADING_INDICATOR_VINTAGES_SQL = f"""WITH {RELEASE_LINES_CTE},
+rel AS (SELECT * FROM lines WHERE dataset = 'leading' AND unit IS DISTINCT FROM 'Percentage'),
+j AS (
+    SELECT l.release, l."time", c.name_ko, l.country, c.income_group, c.region, s.label_ko,
+           CASE WHEN isnan(l.value) THEN NULL ELSE l.value END AS value
+    FROM rel l
+    LEFT JOIN country_master c ON l.location IS NOT DISTINCT FROM c.iso3
+    LEFT JOIN (SELECT DISTINCT * FROM subject_labels) s ON l.subject = s.subject
+)
+SELECT release, "time" AS period, name_ko AS country_ko, country AS country_en, income_group, region,
+       '{MONTHLY_KO}' AS frequency, '{PROVIDER}' AS provider, label_ko AS indicator, avg(value) AS value
+FROM j
+WHERE "time" IS NOT NULL AND name_ko IS NOT NULL AND country IS NOT NULL AND income_group IS NOT NULL
+  AND region IS NOT NULL AND label_ko IS NOT NULL AND value IS NOT NULL
+GROUP BY release, "time", name_ko, country, income_group, region, label_ko"""

@@ -11,6 +11,7 @@ from tests.conftest import assert_same_rows
 CASES = [
     (pan.leading_indicator_long, pan.LEADING_INDICATOR_LONG_SQL, 1e-9),
     (pan.short_term_long, pan.SHORT_TERM_LONG_SQL, 1e-9),
+    (pan.leading_indicator_vintages, pan.LEADING_INDICATOR_VINTAGES_SQL, 1e-9),
     (pan.leading_indicator_catalog, pan.LEADING_INDICATOR_CATALOG_SQL, 1e-9),
     (pan.short_term_catalog, pan.SHORT_TERM_CATALOG_SQL, 1e-9),
     (ts.linear_interpolation, ts.LINEAR_INTERPOLATION_SQL, 1e-9),
@@ -132,3 +133,11 @@ def test_seasonal_adjustment_quarterly(spark):
     expected = np.array([pattern[q - 1] - np.mean(pattern) for q in quarters])
     assert np.allclose(out["seasonal"].to_numpy(), expected, atol=1e-9)
     assert np.allclose(out["adjusted"], out["value"] - out["seasonal"])
+
+
+def test_latest_vintage_equals_latest_panel(spark, sf_small):
+    vint = pan.leading_indicator_vintages(spark, sf_small)
+    latest = vint.agg(F.max("release")).first()[0]
+    a = sorted(map(tuple, vint.where(F.col("release") == latest).drop("release").collect()))
+    b = sorted(map(tuple, pan.leading_long_frame(spark, sf_small).collect()))
+    assert a == b
