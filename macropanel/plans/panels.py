@@ -97,6 +97,14 @@ def leading_indicator_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("release", *PANEL_INDEX, "frequency", "provider", "indicator", "value")
 
 
+def short_term_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled short-term panel as each release published it, keyed by
+    release, all units, averaged over measures and duplicates."""
+    lines = labelled_lines(spark, data_dir, "short_term", exclude_unit=None, all_releases=True)
+    out = tag_constants(panel_long(lines, by_frequency=True, by_release=True), provider=PROVIDER)
+    return out.select("release", "period", "frequency", *PANEL_INDEX[1:], "provider", "indicator", "value")
+
+
 def leading_indicator_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest leading-indicator release without percentage units, labelled and
     averaged per panel cell; stored as the panel snapshot."""
@@ -206,3 +214,20 @@ FROM j
 WHERE "time" IS NOT NULL AND name_ko IS NOT NULL AND country IS NOT NULL AND income_group IS NOT NULL
   AND region IS NOT NULL AND label_ko IS NOT NULL AND value IS NOT NULL
 GROUP BY release, "time", name_ko, country, income_group, region, label_ko"""
+
+# Labelled short-term cells of every release, all units.
+SHORT_TERM_VINTAGES_SQL = f"""WITH {RELEASE_LINES_CTE},
+rel AS (SELECT * FROM lines WHERE dataset = 'short_term'),
+j AS (
+    SELECT l.release, l."time", l.frequency, c.name_ko, l.country, c.income_group, c.region, s.label_ko,
+           CASE WHEN isnan(l.value) THEN NULL ELSE l.value END AS value
+    FROM rel l
+    LEFT JOIN country_master c ON l.location IS NOT DISTINCT FROM c.iso3
+    LEFT JOIN (SELECT DISTINCT * FROM subject_labels) s ON l.subject = s.subject
+)
+SELECT release, "time" AS period, frequency, name_ko AS country_ko, country AS country_en, income_group, region,
+       '{PROVIDER}' AS provider, label_ko AS indicator, avg(value) AS value
+FROM j
+WHERE "time" IS NOT NULL AND frequency IS NOT NULL AND name_ko IS NOT NULL AND country IS NOT NULL
+  AND income_group IS NOT NULL AND region IS NOT NULL AND label_ko IS NOT NULL AND value IS NOT NULL
+GROUP BY release, "time", frequency, name_ko, country, income_group, region, label_ko"""

@@ -12,6 +12,7 @@ CASES = [
     (pan.leading_indicator_long, pan.LEADING_INDICATOR_LONG_SQL, 1e-9),
     (pan.short_term_long, pan.SHORT_TERM_LONG_SQL, 1e-9),
     (pan.leading_indicator_vintages, pan.LEADING_INDICATOR_VINTAGES_SQL, 1e-9),
+    (pan.short_term_vintages, pan.SHORT_TERM_VINTAGES_SQL, 1e-9),
     (pan.leading_indicator_catalog, pan.LEADING_INDICATOR_CATALOG_SQL, 1e-9),
     (pan.short_term_catalog, pan.SHORT_TERM_CATALOG_SQL, 1e-9),
     (ts.linear_interpolation, ts.LINEAR_INTERPOLATION_SQL, 1e-9),
@@ -141,3 +142,11 @@ def test_latest_vintage_equals_latest_panel(spark, sf_small):
     a = sorted(map(tuple, vint.where(F.col("release") == latest).drop("release").collect()))
     b = sorted(map(tuple, pan.leading_long_frame(spark, sf_small).collect()))
     assert a == b
+
+
+def test_latest_short_term_vintage_equals_latest_panel(spark, sf_small):
+    vint = pan.short_term_vintages(spark, sf_small)
+    latest = vint.agg(F.max("release")).first()[0]
+    a = sorted(map(tuple, vint.where(F.col("release") == latest).drop("release").collect()))
+    b = sorted(map(tuple, pan.short_term_long_frame(spark, sf_small).collect()))
+    assert a == b
