@@ -65,6 +65,7 @@ def short_term_frame(
     subjects: list[str] | None = None,
     countries: list[str] | None = None,
 ) -> DataFrame:
+    """Short-term cube cells of measure ST, averaged per tuple (not stored)."""
     cells = read_table(spark, data_dir, "cube_cells")
     sl = cube_slice(cells, "short_term", ["M", "Q"], {"subject": subjects, "country": countries}, measure="ST")
     sl = sl.withColumn("period", F.to_date("period_date"))
@@ -80,6 +81,7 @@ def pmi_frame(
     indicators: list[str] | None = None,
     countries: list[str] | None = None,
 ) -> DataFrame:
+    """Monthly purchasing-managers cells for 2002-2020, averaged per tuple (not stored)."""
     cells = read_table(spark, data_dir, "cube_cells")
     sl = cube_slice(
         cells,

@@ -35,6 +35,7 @@ def _month_start(label: Column) -> Column:
 
 
 def release_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current release values as canonical rows (provider OECD)."""
     cur = releases.load_current_values(spark, data_dir)
     return cur.select(
         F.lit("OECD").alias("provider"),
@@ -47,6 +48,7 @@ def release_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def api_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refreshed API observations as canonical rows (provider FRED)."""
     obs = series.observation_frame(spark, data_dir)
     return obs.select(
         F.lit("FRED").alias("provider"),
@@ -59,6 +61,7 @@ def api_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monitor_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consolidated monitor rows with period starts by sheet frequency."""
     mon = workbooks.monitor_long_frame(spark, data_dir)
     start = (
         F.when(F.col("frequency") == "monthly", _month_start(F.col("period")))
@@ -76,6 +79,7 @@ def monitor_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def commodity_workbook_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly prices of the price workbook as canonical rows."""
     prices = workbooks.commodity_long_frame(spark, data_dir)
     return prices.select(
         F.lit("World Bank").alias("provider"),
@@ -88,6 +92,7 @@ def commodity_workbook_observations(spark: SparkSession, data_dir: str) -> DataF
 
 
 def commodity_wide_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly prices of the wide commodity file as canonical rows."""
     long = workbooks.commodity_unit_long(spark, data_dir)
     return long.select(
         F.lit("IMF").alias("provider"),
@@ -100,6 +105,7 @@ def commodity_wide_observations(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def cube_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flattened short-term and purchasing-managers cube cells as canonical rows."""
     st = cubes.short_term_frame(spark, data_dir).select(
         F.lit("short_term").alias("dataset"),
         _series_key("subject", "country", "frequency").alias("series_id"),
@@ -124,6 +130,7 @@ def cube_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quote_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily closes of the quote history as canonical rows."""
     closes = quotes.close_long_frame(quotes.history_frame(spark, data_dir))
     return closes.select(
         F.lit("Investing").alias("provider"),

@@ -77,12 +77,14 @@ def panel_long(lines: DataFrame, by_frequency: bool, by_release: bool = False) -
 
 
 def leading_long_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled leading-indicator cells of the latest release (not stored)."""
     lines = labelled_lines(spark, data_dir, "leading", exclude_unit="Percentage")
     out = tag_constants(panel_long(lines, by_frequency=False), frequency=MONTHLY_KO, provider=PROVIDER)
     return out.select(*PANEL_INDEX, "frequency", "provider", "indicator", "value")
 
 
 def short_term_long_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled short-term cells of the latest release (not stored)."""
     lines = labelled_lines(spark, data_dir, "short_term", exclude_unit=None)
     out = tag_constants(panel_long(lines, by_frequency=True), provider=PROVIDER)
     return out.select("period", "frequency", *PANEL_INDEX[1:], "provider", "indicator", "value")

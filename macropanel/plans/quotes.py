@@ -127,6 +127,7 @@ def quote_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def close_long_frame(history: DataFrame) -> DataFrame:
+    """Instrument, date and close as a number; unreadable closes fail the job."""
     return history.select(
         "instrument", "date", parse_number("close", strict=True, what="close").alias("close")
     )

@@ -75,6 +75,7 @@ def requested_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def successful(responses: DataFrame, endpoint: str) -> DataFrame:
+    """Responses of one endpoint that returned HTTP 200."""
     return responses.where((F.col("endpoint") == endpoint) & (F.col("status") == 200))
 
 
@@ -103,6 +104,7 @@ def observation_rows(responses: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def is_usable_text(c: str = "value") -> F.Column:
+    """True for observation text that holds a value (not null, empty or the missing mark)."""
     return F.col(c).isNotNull() & (F.col(c) != MISSING_MARK) & (F.col(c) != "")
 
 

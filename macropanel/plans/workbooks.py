@@ -41,6 +41,7 @@ SHEET_KEY = ["file_name", "sheet"]
 
 
 def sheet_cells(spark: SparkSession, data_dir: str, file_name: str, sheet: str) -> DataFrame:
+    """Decoded cells of one sheet of one workbook."""
     cells = read_table(spark, data_dir, "workbook_cells")
     return cells.where((F.col("file_name") == file_name) & (F.col("sheet") == sheet))
 
@@ -82,6 +83,7 @@ def commodity_columns(cells: DataFrame) -> DataFrame:
 def commodity_long_frame(
     spark: SparkSession, data_dir: str, drop_tokens: list[str] | None = None
 ) -> DataFrame:
+    """Long monthly prices of the price workbook (not stored)."""
     tokens = DEFAULT_DROP_TOKENS if drop_tokens is None else drop_tokens
     cells = sheet_cells(spark, data_dir, COMMODITY_FILE, COMMODITY_SHEET)
     body = flatten_header(cells, {"name": NAME_ROW, "unit": UNIT_ROW, "code": CODE_ROW}, FIRST_BODY_ROW)
@@ -212,6 +214,7 @@ def monitor_file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monitor_long_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consolidated long table of enabled monitor workbooks (not stored)."""
     catalog = (
         read_table(spark, data_dir, "monitor_catalog")
         .where(F.col("status") == IN_USE)
@@ -263,6 +266,7 @@ def monitor_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_frame(spark: SparkSession, data_dir: str, names: DataFrame) -> DataFrame:
+    """Country master code of each name, matched ignoring case and surrounding space."""
     master = read_table(spark, data_dir, "country_master").select(
         F.lower(strip_space("name_en")).alias("_k"), "iso3"
     ).where(F.col("_k").isNotNull())

@@ -88,10 +88,12 @@ def list_versions(spark: SparkSession, folder: str) -> list[int]:
 
 
 def version_path(folder: str, version: int) -> str:
+    """Folder of one version of a stored table."""
     return f"{folder.rstrip('/')}/{_VERSION_PREFIX}{version:09d}"
 
 
 def has_version(spark: SparkSession, folder: str, version: int) -> bool:
+    """True when version ``version`` of the table is complete."""
     return version in list_versions(spark, folder)
 
 

@@ -62,6 +62,7 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def checkpoint_dir(spark: SparkSession, name: str, source: str) -> str:
+    """Stream checkpoint folder of a stored table in the shared store."""
     return f"{store_root(spark)}/streams/{scope_name(source)}/{name}/checkpoint"
 
 
@@ -123,6 +124,7 @@ def newest_release_rows(rows: DataFrame) -> DataFrame:
 
 
 def fold_release_batch(batch: DataFrame, old: DataFrame | None) -> DataFrame:
+    """Merges one batch of release lines into the stored table."""
     rows = batch.select(*RELEASE_STORE_COLUMNS)
     if old is not None:
         rows = rows.unionByName(old.select(*RELEASE_STORE_COLUMNS))
@@ -132,6 +134,7 @@ def fold_release_batch(batch: DataFrame, old: DataFrame | None) -> DataFrame:
 def release_stream_upsert_from(
     spark: SparkSession, source_path: str, scope: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
+    """Runs the release-line fold over ``source_path``; ``scope`` names the store folder."""
     folder = table_dir(spark, "release_stream_table", scope)
     run_fold(
         spark,
@@ -158,6 +161,7 @@ QUOTE_STORE_COLUMNS = ["instrument", "date", *QUOTE_COLUMNS[1:], "fetched_at", "
 
 
 def fold_quote_batch(batch: DataFrame, old: DataFrame | None) -> DataFrame:
+    """Merges the decoded rows of one batch of pages into stored history."""
     fresh = newest_rows(table_rows_frame(batch))
     return merge_history(fresh, old).select(*QUOTE_STORE_COLUMNS)
 
@@ -165,6 +169,7 @@ def fold_quote_batch(batch: DataFrame, old: DataFrame | None) -> DataFrame:
 def quote_incremental_refresh_from(
     spark: SparkSession, source_path: str, scope: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
+    """Runs the quote-page fold over ``source_path``; ``scope`` names the store folder."""
     folder = table_dir(spark, "quote_stream_history", scope)
     run_fold(
         spark,
@@ -191,6 +196,7 @@ SERIES_STORE_COLUMNS = ["series_id", "period", "value", "requested_at", "respons
 
 
 def fold_series_batch(requested: DataFrame):
+    """Fold of one batch of API responses into stored history, for ``requested`` series."""
     def fold(batch: DataFrame, old: DataFrame | None) -> DataFrame:
         ok = successful(batch, "observations").join(bounded_broadcast(requested), "series_id", "left_semi")
         obs = observation_rows(ok, ["series_id", "requested_at", "response_id"])
@@ -219,6 +225,7 @@ def series_incremental_refresh_from(
     scope: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
+    """Runs the series fold over ``source_path``; ``scope`` names the store folder."""
     folder = table_dir(spark, "series_stream_history", scope)
     run_fold(
         spark,
