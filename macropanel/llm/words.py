@@ -15,6 +15,7 @@ import pyarrow as pa
 from macropanel.executor_code import ship_by_value
 
 SLICE_BYTES = 4 << 20
+SLICE_ROWS = 1 << 16
 _PIECE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _powers: dict[str, np.ndarray] = {}
@@ -52,7 +53,7 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cuts batches into runs of rows with about ``SLICE_BYTES`` of text each.
+    """Cuts batches into runs of rows with about ``SLICE_BYTES`` of text each, and at most ``SLICE_ROWS`` rows.
 
     A longer text comes alone, whole.  This bounds a task's memory by the
     longest text, however many rows a batch has.
@@ -64,7 +65,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
         first = 0
         while first < batch.num_rows:
             last = int(np.searchsorted(ends, ends[first] + SLICE_BYTES, "right")) - 1
-            last = min(max(last, first + 1), batch.num_rows)
+            last = min(max(last, first + 1), first + SLICE_ROWS, batch.num_rows)
             yield batch.slice(first, last - first)
             first = last
 
