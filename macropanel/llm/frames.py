@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from macropanel.sources.store import store_root
 from macropanel.sources.tables import read_table
 
-# Words are runs of characters other than ASCII white space.
-WHITE_SPACE = r"[\x20\x09-\x0D]+"
+# ASCII white space other than the blank.
+SPACES = "\t\n\v\f\r"
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,8 +34,19 @@ def id_remainder(divisor: int, column: str = "doc_id") -> Column:
 
 
 def words_of(text: Column) -> Column:
-    """Array of the text's words in order."""
-    return F.filter(F.split(text, WHITE_SPACE), lambda w: w != "")
+    """Array of the text's words in order: runs of characters other than ASCII white space.
+
+    Splitting at a plain blank is several times faster than at a pattern.
+    """
+    for space in SPACES:
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
+
+
+def count_of(text: Column, characters: str) -> Column:
+    """How often any of the ASCII ``characters`` occurs in the text."""
+    size = F.octet_length(text)
+    return sum((size - F.octet_length(F.replace(text, F.lit(c), F.lit(""))) for c in characters), F.lit(0))
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from macropanel.llm.frames import WHITE_SPACE, documents, stored, text_of, words_of
+from macropanel.llm.frames import count_of, documents, stored, text_of, words_of
 from macropanel.sources.tables import read_table
 
 SYMBOLS = "#*$%&|<>"
@@ -28,10 +28,6 @@ RULES: dict[str, tuple[float, ...]] = {
 }
 
 
-def _count_of(text: Column, characters: str) -> Column:
-    return F.length(text) - F.length(F.translate(text, characters, ""))
-
-
 def repeated_words(words: Column, size: int = WINDOW_WORDS) -> Column:
     """Number of words inside windows of ``size`` words that occur more than once.
 
@@ -71,17 +67,17 @@ def measure(docs: DataFrame, keep: list[str]) -> DataFrame:
     text = F.col("_text")
     rows = docs.select(*keep, text_of().alias("_text")).withColumn("_words", words_of(text))
     # Lines with at least one word.
-    lines = F.filter(F.split(text, "\n"), lambda x: F.regexp_replace(x, WHITE_SPACE, "") != "")
+    lines = F.filter(F.split(text, "\n"), lambda x: F.rlike(x, F.lit(r"[^\x20\x09-\x0D]")))
     counted = rows.withColumn("_lines", lines).select(
         *keep,
         F.size("_words").cast("long").alias("n_words"),
         F.aggregate("_words", F.lit(0).cast("long"), lambda n, w: n + F.length(w)).alias("word_chars"),
-        _count_of(text, SYMBOLS).cast("long").alias("n_symbols"),
+        count_of(text, SYMBOLS).cast("long").alias("n_symbols"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         repeated_words(F.col("_words")).cast("long").alias("n_repeat_words"),
         F.size("_lines").cast("long").alias("n_lines"),
         F.length(F.regexp_replace(text, r"[^\p{Lu}]+", "")).cast("long").alias("n_upper"),
-        _count_of(text, "!?").cast("long").alias("n_marks"),
+        count_of(text, "!?").cast("long").alias("n_marks"),
     )
     def share(part: str, whole: str) -> Column:
         return F.col(part) / F.greatest(F.col(whole), F.lit(1))
