@@ -52,8 +52,10 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"][:n], _powers["down"][:n]
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cuts batches into runs of rows with about ``SLICE_BYTES`` of text each, and at most ``SLICE_ROWS`` rows.
+def slices(
+    batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cuts batches into runs of rows with about ``size`` bytes of text each, and at most ``SLICE_ROWS`` rows.
 
     A longer text comes alone, whole.  This bounds a task's memory by the
     longest text, however many rows a batch has.
@@ -64,7 +66,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
         ends, _ = text_bytes(batch.column(column))
         first = 0
         while first < batch.num_rows:
-            last = int(np.searchsorted(ends, ends[first] + SLICE_BYTES, "right")) - 1
+            last = int(np.searchsorted(ends, ends[first] + size, "right")) - 1
             last = min(max(last, first + 1), first + SLICE_ROWS, batch.num_rows)
             yield batch.slice(first, last - first)
             first = last
