@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macropanel.executor_code import ship_by_value
@@ -117,25 +117,14 @@ def verified(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     return joined.filter(both >= SIMILARITY * (F.size("_a") + F.size("_b") - both)).select("a", "b")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """``doc_id, class_id, copies`` for every row of ``docs``.
-
-    Documents belong to one class when their texts are equal or linked, over
-    others if need be, by similarities of at least ``SIMILARITY``.
-    ``class_id`` is the smallest ``doc_id`` of the class and ``copies`` the
-    number of rows with exactly the same text.
+def text_classes(rows: DataFrame) -> DataFrame:
+    """``text_key, doc_id, copies, component`` for every distinct text of sketched rows.
 
     Equal texts are merged first.  Within a band, all texts are compared with
     one of them, the head; only texts that still belong to different classes
     are then compared with each other.  So a group of copies costs as many
     comparisons as it has members, and no link between classes is lost.
-
-    Letter case (A-Z) and white space are ignored between different texts.
-    Null and empty texts are equal to each other; a text of one to four words
-    is one shingle.  Rows may share a ``doc_id`` or have none; a class of rows
-    without ids has a null ``class_id``.
     """
-    rows = stored(sketch_texts(docs), "sketches")
     texts = stored(
         rows.groupBy("text_key").agg(
             F.min("doc_id").alias("doc_id"),
@@ -165,14 +154,47 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     more = verified(rest.select(F.col("a.text_key").alias("a"), F.col("b.text_key").alias("b")).distinct(), rows)
     classes = connected_components(found.toDF("b", "a").select("a", "b").union(more))
 
-    named = texts.join(classes.toDF("text_key", "component"), "text_key", "left").select(
-        "text_key", "copies", "doc_id", F.coalesce("component", "text_key").alias("component")
+    return texts.join(classes.toDF("text_key", "component"), "text_key", "left").select(
+        "text_key", "doc_id", "copies", F.coalesce("component", "text_key").alias("component")
     )
-    ids = named.groupBy("component").agg(F.min("doc_id").alias("class_id"))
-    named = named.drop("doc_id").join(ids, "component")
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """``doc_id, class_id, copies`` for every row of ``docs``.
+
+    Documents belong to one class when their texts are equal or linked, over
+    others if need be, by similarities of at least ``SIMILARITY``.
+    ``class_id`` is the smallest ``doc_id`` of the class and ``copies`` the
+    number of rows with exactly the same text.
+
+    Letter case (A-Z) and white space are ignored between different texts.
+    Null and empty texts are equal to each other; a text of one to four words
+    is one shingle.  Rows may share a ``doc_id`` or have none; a class of rows
+    without ids has a null ``class_id``.
+    """
+    rows = stored(sketch_texts(docs), "sketches")
+    classes = text_classes(rows)
+    ids = classes.groupBy("component").agg(F.min("doc_id").alias("class_id"))
+    named = classes.drop("doc_id").join(ids, "component")
     return rows.select("doc_id", "text_key").join(named, "text_key").select("doc_id", "class_id", "copies")
 
 
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """One row of each class with all its columns: the one of the smallest ``doc_id``.
+
+    Of rows that repeat this id and text, one stays.
+    """
+    classes = text_classes(stored(sketch_texts(docs), "sketches"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")).alias("first")
+    heads = classes.groupBy("component").agg(first).select(
+        F.col("first.text_key").alias("_head_key"), F.col("first.doc_id").alias("_head_id")
+    )
+    keyed = docs.select(F.struct("*").alias("_row"), F.xxhash64(text_of()).alias("_key"), F.col("doc_id").alias("_id"))
+    same = (F.col("_key") == F.col("_head_key")) & F.col("_id").eqNullSafe(F.col("_head_id"))
+    turn = F.row_number().over(Window.partitionBy("_key", "_id").orderBy(F.lit(1)))
+    return keyed.join(heads, same).withColumn("_turn", turn).filter("_turn = 1").select("_row.*")
+
+
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classes of near-duplicate documents over all documents."""
     return near_duplicates(documents(spark, data_dir))

@@ -175,7 +175,7 @@ def encode_texts(docs: DataFrame, model_file: str, keep: list[str], merges: bool
                 [*keep, "token_ids", "n_tokens", "restored"],
             )
 
-    schema = T.StructType([docs.schema[c] for c in keep]).add("token_ids", "array<int>").add("n_tokens", "long").add("restored", "boolean")
+    schema = T.StructType([docs.schema[c] for c in keep]).add("token_ids", T.ArrayType(T.IntegerType())).add("n_tokens", "long").add("restored", "boolean")
     return docs.select(*keep, text_of().alias("_text")).mapInArrow(encode, schema)
 
 
