@@ -117,12 +117,33 @@ def verified(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     return joined.filter(both >= SIMILARITY * (F.size("_a") + F.size("_b") - both)).select("a", "b")
 
 
+def pairs_between_classes(texts: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Pairs of ``texts (text_key, component)`` of different classes that may reach the similarity.
+
+    Two sets at the similarity share at least one of their rarest shingles,
+    those beyond the part that has to agree.  Joining on these alone misses no
+    link, and texts that only have a widespread passage in common never meet.
+    """
+    own = sketches.join(bounded_broadcast(texts.select("text_key")), "text_key", "left_semi").groupBy("text_key")
+    sets = own.agg(F.array_distinct(F.first("shingles")).alias("shingles")).join(texts, "text_key")
+    entries = sets.select("text_key", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    entries = stored(entries, "unsettled-shingles")
+    counted = entries.join(entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")), "shingle")
+    place = F.row_number().over(Window.partitionBy("text_key").orderBy("texts", "shingle"))
+    rarest = counted.withColumn("place", place).filter(F.col("place") <= F.col("n") - F.ceil(SIMILARITY * F.col("n")) + 1)
+    rarest = stored(rarest.filter("texts > 1").select("text_key", "component", "n", "shingle"), "rarest-shingles")
+    a, b = rarest.alias("a"), rarest.alias("b")
+    apart = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") < F.col("b.component"))
+    met = a.join(b, apart & _alike_in_size("a.n", "b.n"))
+    return met.select(F.col("a.text_key").alias("a"), F.col("b.text_key").alias("b")).distinct()
+
+
 def text_classes(rows: DataFrame) -> DataFrame:
     """``text_key, doc_id, copies, component`` for every distinct text of sketched rows.
 
     Equal texts are merged first.  Within a band, all texts are compared with
-    one of them, the head; only texts that still belong to different classes
-    are then compared with each other.  So a group of copies costs as many
+    one of them, the head; texts that still belong to different classes are
+    then compared where they share a rare shingle.  So a group of copies costs as many
     comparisons as it has members, and no link between classes is lost.
     """
     texts = stored(
@@ -135,23 +156,20 @@ def text_classes(rows: DataFrame) -> DataFrame:
         "texts",
     )
     members = texts.select("text_key", "n", F.explode("bands").alias("band"))
-    heads = members.groupBy("band").agg(
-        F.min(F.struct("text_key", "n")).alias("head"), F.count(F.lit(1)).alias("members")
-    )
+    # Each band has a head of its own, so a group is linked through many of its members.
+    head = F.min_by(F.struct("text_key", "n"), F.struct(F.xxhash64("text_key", "band"), "text_key"))
+    heads = members.groupBy("band").agg(head.alias("head"), F.count(F.lit(1)).alias("members"))
     shared = members.join(heads.filter("members > 1").select("band", "head.*").toDF("band", "head", "head_n"), "band")
     shared = stored(shared, "shared-bands")
     stars = shared.filter((F.col("text_key") != F.col("head")) & _alike_in_size("n", "head_n"))
     found = connected_components(verified(stars.select(F.col("head").alias("a"), F.col("text_key").alias("b")).distinct(), rows))
 
-    # Texts in one band that are not in one class yet.
+    # Texts that share a band with another class may still have links to it.
     labelled = shared.join(found.toDF("text_key", "component"), "text_key", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "text_key"))
     several = labelled.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
-    open_rows = stored(labelled.join(several.select("band"), "band", "left_semi"), "open-bands")
-    a, b = open_rows.alias("a"), open_rows.alias("b")
-    apart = (F.col("a.band") == F.col("b.band")) & (F.col("a.component") < F.col("b.component"))
-    rest = a.join(b, apart & _alike_in_size("a.n", "b.n")).filter("a.text_key != a.head AND b.text_key != b.head")
-    more = verified(rest.select(F.col("a.text_key").alias("a"), F.col("b.text_key").alias("b")).distinct(), rows)
+    unsettled = labelled.join(several.select("band"), "band", "left_semi").select("text_key", "component").distinct()
+    more = verified(pairs_between_classes(stored(unsettled, "unsettled"), rows), rows)
     classes = connected_components(found.toDF("b", "a").select("a", "b").union(more))
 
     return texts.join(classes.toDF("text_key", "component"), "text_key", "left").select(
