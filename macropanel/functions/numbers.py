@@ -25,15 +25,17 @@ def parse_number(
     markers: tuple[str, ...] = (),
     strict: bool = True,
     what: str = "number",
+    thousands: bool = True,
 ) -> Column:
     """Reads text like ``1,234.5`` as a double.
 
-    Thousands commas are removed and surrounding spaces ignored.  Text equal
+    Thousands commas are removed, unless ``thousands`` is false, and
+    surrounding spaces ignored.  Text equal
     to one of ``markers`` (such as ``..``) and null give null.  Any other text
     that is not a number fails the job when ``strict``; otherwise it is null.
     """
     raw = _col(c)
-    text = F.trim(F.replace(raw, F.lit(","), F.lit("")))
+    text = F.trim(F.replace(raw, F.lit(","), F.lit("")) if thousands else raw)
     ok = text.rlike(NUMBER_RE)
     bad = (
         F.raise_error(F.concat(F.lit(f"not a {what}: "), raw))

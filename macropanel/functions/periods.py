@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 QUARTER_END_DAYS = {"Q1": "-03-31", "Q2": "-06-30", "Q3": "-09-30", "Q4": "-12-31"}
 
 # Release period labels by frequency code: month, quarter, year.
-MONTH_LABEL_RE = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
-QUARTER_LABEL_RE = r"^[0-9]{4}-Q[1-4]$"
-YEAR_LABEL_RE = r"^[0-9]{4}$"
+MONTH_LABEL_RE = r"^[0-9]{4}-(0[1-9]|1[0-2])\z"
+QUARTER_LABEL_RE = r"^[0-9]{4}-Q[1-4]\z"
+YEAR_LABEL_RE = r"^[0-9]{4}\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -10,13 +10,6 @@ from pyspark.sql import functions as F
 
 from macropanel.functions.numbers import nan_to_null
 
-# Most label columns a pivot may create; labels are collected to the driver.
-MAX_PIVOT_LABELS = 10_000
-# Up to this many labels a pivot is one aggregate per label in a single
-# shuffle; wider pivots use Spark's two-phase pivot, whose cost follows the
-# rows rather than rows times labels.
-NARROW_PIVOT_LABELS = 64
-
 
 def distinct_members(df: DataFrame, cols: list[str]) -> DataFrame:
     """Distinct code and label tuples, e.g. for a master list."""
@@ -34,24 +27,16 @@ def group_mean(df: DataFrame, keys: list[str], cols: list[str] | None = None) ->
     return out.groupBy(*keys).agg(*[F.avg(nan_to_null(F.col(c))).alias(c) for c in cols])
 
 
-def check_labels(labels: list[str]) -> list[str]:
-    """Sorted labels; labels that differ only in case cannot be columns."""
-    labels = sorted(set(labels))
-    seen: dict[str, str] = {}
-    for lab in labels:
-        k = lab.lower()
-        if k in seen:
-            raise ValueError(f"pivot labels differ only in case: {seen[k]!r} and {lab!r}")
-        seen[k] = lab
-    return labels
-
-
-def pivot_labels(df: DataFrame, column: str, max_labels: int = MAX_PIVOT_LABELS) -> list[str]:
-    """Distinct non-null labels of ``column``, checked and bounded."""
-    rows = df.select(column).where(F.col(column).isNotNull()).distinct().limit(max_labels + 1).collect()
-    if len(rows) > max_labels:
-        raise ValueError(f"more than {max_labels} pivot labels in {column!r}; use the long form")
-    return check_labels([r[0] for r in rows])
+def column_names(labels: list[str], taken: list[str]) -> list[str]:
+    """A column name for each label; one equal to an earlier name but for its case gets a number."""
+    seen, names = {c.lower() for c in taken}, []
+    for label in labels:
+        name, k = label, 2
+        while name.lower() in seen:
+            name, k = f"{label}_{k}", k + 1
+        seen.add(name.lower())
+        names.append(name)
+    return names
 
 
 def pivot_mean(
@@ -68,22 +53,20 @@ def pivot_mean(
     Label columns come sorted.  An explicit ``labels`` list fixes the schema
     and keeps columns that have no data.
 
-    Narrow pivots are one aggregation, ``avg(when(label = x, value))`` per
-    label, planning a single shuffle on the index with map-side partial
-    sums.  Wide pivots (many labels, mostly empty cells) use Spark's pivot,
-    which first averages per (index, label) and then places each label.
+    Labels that differ only in case get numbered columns.  Spark first
+    averages per (index, label) and then places each label, so the cost
+    follows the rows rather than rows times labels.  Only the labels, the
+    names of the result's columns, are collected.
     """
     clean = df.select(*index, column, nan_to_null(F.col(value)).alias("_v"))
     clean = clean.dropna(subset=[*index, column, "_v"])
-    labels = check_labels(labels) if labels is not None else pivot_labels(clean, column)
+    if labels is None:
+        labels = [r[0] for r in clean.select(column).distinct().collect()]
+    labels = sorted(set(labels))
     if not labels:
         return clean.select(*index).limit(0)
-    if len(labels) > NARROW_PIVOT_LABELS:
-        return clean.groupBy(*index).pivot(column, labels).agg(F.avg("_v")).select(
-            *index, *[F.col(f"`{lab}`") for lab in labels]
-        )
-    aggs = [F.avg(F.when(F.col(column) == F.lit(lab), F.col("_v"))).alias(lab) for lab in labels]
-    return clean.groupBy(*index).agg(*aggs)
+    wide = clean.groupBy(*index).pivot(column, labels).agg(F.avg("_v"))
+    return wide.toDF(*index, *column_names(labels, index))
 
 
 def melt(

@@ -80,15 +80,19 @@ def pmi_frame(
     data_dir: str,
     indicators: list[str] | None = None,
     countries: list[str] | None = None,
+    period_range: tuple[str, str] | None = (PMI_FIRST_MONTH, PMI_LAST_MONTH),
 ) -> DataFrame:
-    """Monthly purchasing-managers cells for 2002-2020, averaged per tuple (not stored)."""
+    """Monthly purchasing-managers cells, averaged per tuple (not stored).
+
+    ``period_range`` is the export's 2002-2020 unless given; None takes all months.
+    """
     cells = read_table(spark, data_dir, "cube_cells")
     sl = cube_slice(
         cells,
         "pmi",
         ["M"],
         {"subject": indicators, "country": countries},
-        period_range=(PMI_FIRST_MONTH, PMI_LAST_MONTH),
+        period_range=period_range,
     )
     sl = sl.withColumn("period", F.to_date("period_date")).withColumnRenamed("subject", "indicator")
     return cube_to_long(sl, ["period", "country", "indicator", "frequency"])

@@ -112,7 +112,7 @@ def cube_observations(spark: SparkSession, data_dir: str) -> DataFrame:
         "period",
         "value",
     )
-    pmi = cubes.pmi_frame(spark, data_dir).select(
+    pmi = cubes.pmi_frame(spark, data_dir, period_range=None).select(
         F.lit("pmi").alias("dataset"),
         _series_key("indicator", "country", "frequency").alias("series_id"),
         "period",

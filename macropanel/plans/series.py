@@ -97,10 +97,14 @@ def newest_successful(spark: SparkSession, data_dir: str, endpoint: str) -> Data
     return ok.join(bounded_broadcast(ids), "response_id", "left_semi")
 
 
-def observation_rows(responses: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per observation of each response: ``date`` and ``value`` text."""
+def observation_rows(responses: DataFrame, keep: list[str], empty: bool = False) -> DataFrame:
+    """One row per observation of each response: ``date`` and ``value`` text.
+
+    With ``empty``, a response without observations gives one row of nulls.
+    """
     parsed = responses.select(*keep, F.from_json("body", OBSERVATIONS_BODY).alias("_b"))
-    return parsed.select(*keep, F.inline(F.col("_b.observations")))
+    rows = F.inline_outer if empty else F.inline
+    return parsed.select(*keep, rows(F.col("_b.observations")))
 
 
 def is_usable_text(c: str = "value") -> F.Column:
@@ -262,7 +266,7 @@ def series_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_coverage_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last period, usable and missing counts of each requested
     series in its newest successful observation response."""
-    obs = observation_rows(newest_successful(spark, data_dir, "observations"), ["series_id"])
+    obs = observation_rows(newest_successful(spark, data_dir, "observations"), ["series_id"], empty=True)
     missing = F.col("value").isin(MISSING_MARK, "")
     return obs.groupBy("series_id").agg(
         F.min(F.try_to_date("date", "yyyy-MM-dd")).alias("first_period"),

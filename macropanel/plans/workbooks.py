@@ -95,7 +95,7 @@ def commodity_long_frame(
     prices = body.select(
         month_label("row_label").alias("period"),
         item.alias("item"),
-        parse_number("cell", markers=(NO_VALUE,), strict=True, what="price").alias("value"),
+        parse_number("cell", markers=(NO_VALUE,), strict=True, what="price", thousands=False).alias("value"),
     )
     return prices.groupBy("period", "item").agg(F.avg("value").alias("value"))
 
@@ -342,7 +342,7 @@ periods AS (
 COMMODITY_PRICE_LONG_SQL = _COMMODITY_CTE + """
 SELECT replace(p.period, 'M', '-') AS period,
        regexp_replace(replace(cols.name || ' ' || cols.unit, '  ', ' '), '^\\s+|\\s+$', '', 'g') AS item,
-       avg(CAST(replace(c.cell, ',', '') AS DOUBLE)) AS value
+       avg(CAST(c.cell AS DOUBLE)) AS value
 FROM c JOIN periods p ON c.row_idx = p.row_idx JOIN cols ON c.col_idx = cols.col_idx
 WHERE c.row_idx >= 8 AND c.col_idx >= 2 AND c.cell <> '..'
   AND strpos(cols.name || ' ' || cols.unit || '-' || cols.code, 'EXCL_') = 0

@@ -100,4 +100,6 @@ def file_catalog(
 
 def csv_sink(df: DataFrame, path: str) -> None:
     """Writes CSV files with a header and no index column."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    df.write.mode("overwrite").options(
+        header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    ).csv(path)

@@ -37,7 +37,7 @@ class _TableParser(HTMLParser):
     def __init__(self, container_id: str):
         super().__init__(convert_charrefs=True)
         self.container_id = container_id
-        self.container_depth = 0  # open elements inside the container, 0 = outside
+        self.open: list[str] = []  # open elements from the container inwards, none outside
         self.done = False
         self.found = False
         self.table_depth = 0  # nesting of tables inside the target table
@@ -67,11 +67,11 @@ class _TableParser(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if self.done or tag in VOID_TAGS:
             return
-        if self.container_depth == 0:
+        if not self.open:
             if dict(attrs).get("id") == self.container_id:
-                self.container_depth = 1
+                self.open = [tag]
             return
-        self.container_depth += 1
+        self.open.append(tag)
         if not self.found:
             if tag == "table":
                 self.found = True
@@ -93,9 +93,15 @@ class _TableParser(HTMLParser):
             self.cell_tag = tag
 
     def handle_endtag(self, tag):
-        if self.done or self.container_depth == 0 or tag in VOID_TAGS:
+        if self.done or tag not in self.open:
+            return
+        # An end tag also closes the unclosed elements inside its own.
+        while self.open.pop() != tag:
+            pass
+        if not self.open:
+            self._close_row()
+            self.done = True
             return
-        self.container_depth -= 1
         if not self.found:
             return
         if tag == "table":

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,7 +34,7 @@ def store_root(spark: SparkSession) -> str:
     """Shared folder for stored tables and stream checkpoints.
 
     Reads ``spark.checkpoint.dir`` from the session.  When it is unset and the
-    session runs locally, a fresh folder is made and set; on a cluster an
+    session runs locally, a fresh folder in the warehouse is set; on a cluster an
     unset value is an error, since a machine-local folder would not be shared.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -45,7 +45,7 @@ def store_root(spark: SparkSession) -> str:
         master = spark.sparkContext.master
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for stored tables")
-        root = tempfile.mkdtemp(prefix="macropanel-store-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir')}/macropanel-store-{uuid.uuid4().hex}"
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext._jsc.sc().getCheckpointDir().get()
     return root.rstrip("/")
@@ -150,5 +150,7 @@ def write_csv_export(df: DataFrame, name: str, vintage: str, source: str | None
     """
     spark = df.sparkSession
     path = f"{store_root(spark)}/exports/{scope_name(source)}/{name}/vintage={vintage}"
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    df.write.mode("overwrite").options(
+        header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    ).csv(path)
     return path

@@ -33,9 +33,11 @@ def test_pivot_with_explicit_labels_keeps_empty_columns(spark):
     assert tuple(out.first()) == ("d1", 1.0, None)
 
 
-def test_pivot_rejects_labels_differing_in_case():
-    with pytest.raises(ValueError):
-        reshape.check_labels(["Oil", "oil"])
+def test_labels_that_differ_in_case_get_columns_of_their_own(spark):
+    long = spark.createDataFrame([(1, "Oil", 2.0), (1, "oil", 4.0), (1, "oil", 6.0)], "key int, label string, value double")
+    wide = reshape.pivot_mean(long, ["key"], "label", "value")
+    assert wide.columns == ["key", "Oil", "oil_2"]
+    assert tuple(wide.first()) == (1, 2.0, 5.0)
 
 
 def test_group_mean_skips_nan_and_keeps_all_null_rows(spark):
