@@ -47,6 +47,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 512) -> Data
         definition = file.read()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core; threads of the tokenizer would each keep memory of their own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         counter = PieceCounter(definition)
         for batch in slices(batches):
             totals = counter.totals(batch.column("text").to_pylist())
