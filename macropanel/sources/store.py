@@ -17,6 +17,7 @@ from __future__ import annotations
 import hashlib
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -131,6 +132,32 @@ def write_version(
     return spark.read.parquet(path)
 
 
+def read_history(spark: SparkSession, folder: str) -> DataFrame | None:
+    """Rows of a table that grows by one version per batch, or None when there are none.
+
+    These are the last compacted copy and all batches written after it.
+    """
+    compacted = list_versions(spark, _compacted(folder))[-1:]
+    later = [v for v in list_versions(spark, folder) if not compacted or v > compacted[0]]
+    paths = [version_path(_compacted(folder), v) for v in compacted] + [version_path(folder, v) for v in later]
+    return spark.read.parquet(*paths) if paths else None
+
+
+def compact_history(spark: SparkSession, folder: str, newest: Callable[[DataFrame], DataFrame]) -> None:
+    """Writes one copy of a table that grows by batches, reduced by ``newest``.
+
+    Meant for a schedule of its own: batches can go on landing meanwhile, and
+    readers start from the copy once it is complete.
+    """
+    versions = list_versions(spark, folder)
+    if versions:
+        write_version(newest(read_history(spark, folder)), _compacted(folder), versions[-1])
+
+
+def _compacted(folder: str) -> str:
+    return f"{folder.rstrip('/')}/compacted"
+
+
 def replace_snapshot(
     df: DataFrame, name: str, source: str | None = None, partition_by: list[str] | None = None
 ) -> DataFrame:

@@ -2,17 +2,18 @@
 
 Each job reads a landed table as a file stream and runs once over whatever
 has landed (``trigger(availableNow=True)``), then stops; a scheduler re-runs
-it when files land.  ``foreachBatch`` merges each micro-batch into a
-versioned stored table:
-
-* the merge is a "newest wins" reduction whose ordering columns are stored
-  with each row, so the result does not depend on batch boundaries or the
-  order in which files land;
-* each batch writes the version numbered by its batch id, and a version that
-  already exists is not written again, so a batch replayed after a failure
-  changes nothing;
+it when files land.  Each micro-batch is reduced to its newest rows and
+written as one more version of a stored table; nothing stored is read or
+rewritten.  Readers apply the same reduction over all versions:
+
+* its ordering columns are stored with each row, so the result does not
+  depend on batch boundaries or the order in which files land;
+* rows that are written twice, after a failure or a lost checkpoint, change
+  nothing;
 * the stream checkpoint sits next to the table in the shared store, so a
-  restarted job resumes after the last committed batch.
+  restarted job resumes after the last committed batch;
+* :func:`macropanel.sources.store.compact_history`, run now and then, keeps
+  the number of versions to read small.
 
 No watermark is used: a revision can be of any age, and state lives in the
 stored table rather than in streaming state.
@@ -21,12 +22,13 @@ stored table rather than in streaming state.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macropanel.operators.lookup import bounded_broadcast
-from macropanel.plans.quotes import QUOTE_COLUMNS, merge_history, newest_rows, table_rows_frame
+from macropanel.plans.quotes import QUOTE_COLUMNS, newest_rows, table_rows_frame
 from macropanel.plans.releases import KEY
 from macropanel.plans.series import (
     MISSING_MARK,
@@ -34,7 +36,7 @@ from macropanel.plans.series import (
     requested_series,
     successful,
 )
-from macropanel.sources.store import list_versions, read_latest, scope_name, store_root, table_dir, write_version
+from macropanel.sources.store import read_history, scope_name, store_root, table_dir, write_version
 from macropanel.sources.tables import table_path
 
 
@@ -66,35 +68,35 @@ def checkpoint_dir(spark: SparkSession, name: str, source: str) -> str:
     return f"{store_root(spark)}/streams/{scope_name(source)}/{name}/checkpoint"
 
 
-def stored_or_empty(spark: SparkSession, folder: str, like: DataFrame) -> DataFrame:
-    """Latest stored version, or an empty table shaped like ``like``."""
-    stored = read_latest(spark, folder)
-    return stored if stored is not None else spark.createDataFrame([], like.schema)
-
-
-def run_fold(
+def fold(
     spark: SparkSession,
-    source: DataFrame,
-    folder: str,
-    checkpoint: str,
-    fold,
-) -> None:
-    """Runs ``fold(batch, stored_or_None) -> new table`` over every pending
-    micro-batch, writing version ``batch_id`` of the table at ``folder``."""
+    name: str,
+    source_path: str,
+    scope: str,
+    newest: Callable[[DataFrame], DataFrame],
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Folds files landed since the last run into the stored table ``name`` and returns it.
+
+    ``prepare`` turns landed rows into rows of the table and ``newest``
+    reduces those to one per key; ``scope`` names the store folder.
+    """
+    folder = table_dir(spark, name, scope)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in list_versions(batch.sparkSession, folder):
-            return
-        old = read_latest(batch.sparkSession, folder)
-        write_version(fold(batch, old), folder, batch_id)
+        write_version(newest(prepare(batch)), folder)
 
     query = (
-        source.writeStream.foreachBatch(on_batch)
-        .option("checkpointLocation", checkpoint)
+        stream_source(spark, source_path, max_files_per_trigger)
+        .writeStream.foreachBatch(on_batch)
+        .option("checkpointLocation", checkpoint_dir(spark, name, scope))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    rows = read_history(spark, folder)
+    return newest(prepare(spark.read.parquet(source_path).limit(0)) if rows is None else rows)
 
 
 # ---------------------------------------------------------------------------
@@ -123,28 +125,18 @@ def newest_release_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def fold_release_batch(batch: DataFrame, old: DataFrame | None) -> DataFrame:
-    """Merges one batch of release lines into the stored table."""
-    rows = batch.select(*RELEASE_STORE_COLUMNS)
-    if old is not None:
-        rows = rows.unionByName(old.select(*RELEASE_STORE_COLUMNS))
-    return newest_release_rows(rows)
-
-
 def release_stream_upsert_from(
     spark: SparkSession, source_path: str, scope: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Runs the release-line fold over ``source_path``; ``scope`` names the store folder."""
-    folder = table_dir(spark, "release_stream_table", scope)
-    run_fold(
+    """Folds the release lines landed at ``source_path``; ``scope`` names the store folder."""
+    return fold(
         spark,
-        stream_source(spark, source_path, max_files_per_trigger),
-        folder,
-        checkpoint_dir(spark, "release_stream_table", scope),
-        fold_release_batch,
-    )
-    like = spark.read.parquet(source_path).select(*RELEASE_STORE_COLUMNS).limit(0)
-    return stored_or_empty(spark, folder, like).select(*RELEASE_STORE_COLUMNS)
+        "release_stream_table",
+        source_path,
+        scope,
+        newest_release_rows,
+        max_files_per_trigger=max_files_per_trigger,
+    ).select(*RELEASE_STORE_COLUMNS)
 
 
 def release_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,29 +149,19 @@ def release_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 # Quote pages
 
 
-QUOTE_STORE_COLUMNS = ["instrument", "date", *QUOTE_COLUMNS[1:], "fetched_at", "page_id", "row_no"]
-
-
-def fold_quote_batch(batch: DataFrame, old: DataFrame | None) -> DataFrame:
-    """Merges the decoded rows of one batch of pages into stored history."""
-    fresh = newest_rows(table_rows_frame(batch))
-    return merge_history(fresh, old).select(*QUOTE_STORE_COLUMNS)
-
-
 def quote_incremental_refresh_from(
     spark: SparkSession, source_path: str, scope: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Runs the quote-page fold over ``source_path``; ``scope`` names the store folder."""
-    folder = table_dir(spark, "quote_stream_history", scope)
-    run_fold(
+    """Folds the quote pages landed at ``source_path``; ``scope`` names the store folder."""
+    return fold(
         spark,
-        stream_source(spark, source_path, max_files_per_trigger),
-        folder,
-        checkpoint_dir(spark, "quote_stream_history", scope),
-        fold_quote_batch,
-    )
-    like = spark.createDataFrame([], "instrument string, " + ", ".join(f"{c} string" for c in QUOTE_COLUMNS))
-    return stored_or_empty(spark, folder, like).select("instrument", *QUOTE_COLUMNS)
+        "quote_stream_history",
+        source_path,
+        scope,
+        newest_rows,
+        prepare=table_rows_frame,
+        max_files_per_trigger=max_files_per_trigger,
+    ).select("instrument", *QUOTE_COLUMNS)
 
 
 def quote_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,30 +174,22 @@ def quote_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 # Series observations
 
 
-SERIES_STORE_COLUMNS = ["series_id", "period", "value", "requested_at", "response_id"]
-
+def usable_observations(responses: DataFrame) -> DataFrame:
+    """Observations with a value of successful responses, with the response's order."""
+    obs = observation_rows(successful(responses, "observations"), ["series_id", "requested_at", "response_id"])
+    return obs.where(F.col("value").isNotNull() & (F.col("value") != MISSING_MARK) & (F.col("value") != "")).select(
+        "series_id",
+        F.try_to_date("date", "yyyy-MM-dd").alias("period"),
+        F.col("value").try_cast("double").alias("value"),
+        "requested_at",
+        "response_id",
+    )
 
-def fold_series_batch(requested: DataFrame):
-    """Fold of one batch of API responses into stored history, for ``requested`` series."""
-    def fold(batch: DataFrame, old: DataFrame | None) -> DataFrame:
-        ok = successful(batch, "observations").join(bounded_broadcast(requested), "series_id", "left_semi")
-        obs = observation_rows(ok, ["series_id", "requested_at", "response_id"])
-        obs = obs.where(F.col("value").isNotNull() & (F.col("value") != MISSING_MARK) & (F.col("value") != ""))
-        obs = obs.select(
-            "series_id",
-            F.try_to_date("date", "yyyy-MM-dd").alias("period"),
-            F.col("value").try_cast("double").alias("value"),
-            "requested_at",
-            "response_id",
-        )
-        if old is not None:
-            obs = obs.unionByName(old.select(*SERIES_STORE_COLUMNS))
-        best = F.max_by(F.struct("value", "requested_at", "response_id"), F.struct("requested_at", "response_id"))
-        return obs.groupBy("series_id", "period").agg(best.alias("_b")).select(
-            "series_id", "period", "_b.value", "_b.requested_at", "_b.response_id"
-        )
 
-    return fold
+def newest_observations(rows: DataFrame) -> DataFrame:
+    """Per series and period, the value of the newest response."""
+    best = F.max_by(F.struct("value", "requested_at", "response_id"), F.struct("requested_at", "response_id"))
+    return rows.groupBy("series_id", "period").agg(best.alias("_b")).select("series_id", "period", "_b.*")
 
 
 def series_incremental_refresh_from(
@@ -225,17 +199,21 @@ def series_incremental_refresh_from(
     scope: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Runs the series fold over ``source_path``; ``scope`` names the store folder."""
-    folder = table_dir(spark, "series_stream_history", scope)
-    run_fold(
+    """Folds the responses landed at ``source_path``; ``scope`` names the store folder.
+
+    All series are stored and the ``requested`` ones returned, so a series
+    requested later comes with its whole history.
+    """
+    history = fold(
         spark,
-        stream_source(spark, source_path, max_files_per_trigger),
-        folder,
-        checkpoint_dir(spark, "series_stream_history", scope),
-        fold_series_batch(requested),
+        "series_stream_history",
+        source_path,
+        scope,
+        newest_observations,
+        prepare=usable_observations,
+        max_files_per_trigger=max_files_per_trigger,
     )
-    like = spark.createDataFrame([], "series_id string, period date, value double")
-    return stored_or_empty(spark, folder, like).select("series_id", "period", "value")
+    return history.join(bounded_broadcast(requested), "series_id", "left_semi").select("series_id", "period", "value")
 
 
 def series_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

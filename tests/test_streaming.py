@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from macropanel.plans import quotes as q
+from macropanel.sources.store import compact_history, list_versions, read_history
 from macropanel.sources.tables import read_table, table_path
 from macropanel.streaming import refresh as rf
 from tests.conftest import assert_same_rows
@@ -66,11 +67,25 @@ def test_restart_and_replay_change_nothing(spark, sf_small):
     # A second run finds no new files and resumes from the checkpoint.
     again = _rows(rf.series_incremental_refresh_from(spark, path, req, scope))
     assert first == again
-    # Replaying batch 0 by hand is ignored because its version exists.
+    # After a lost checkpoint all files are folded again into the table that is kept.
+    fresh = tempfile.mkdtemp(prefix="checkpoint-")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(rf, "checkpoint_dir", lambda *_: fresh)
+        assert _rows(rf.series_incremental_refresh_from(spark, path, req, scope)) == first
     folder = rf.table_dir(spark, "series_stream_history", scope)
-    from macropanel.sources.store import list_versions
+    assert len(list_versions(spark, folder)) == 2
+    compact_history(spark, folder, rf.newest_observations)
+    rows = read_history(spark, folder)
+    assert rows.count() == rows.select("series_id", "period").distinct().count()
+    assert _rows(rf.series_incremental_refresh_from(spark, path, req, scope)) == first
 
-    before = list_versions(spark, folder)
-    rf.write_version(spark.createDataFrame([], "series_id string"), folder, 0)
-    assert list_versions(spark, folder) == before
-    assert _rows(rf.read_latest(spark, folder).select("series_id", "period", "value")) == first
+
+def test_series_requested_later_has_its_whole_history(spark, sf_small):
+    scope = tempfile.mkdtemp(prefix="scope-")
+    path = table_path(sf_small, "api_responses")
+    req = rf.requested_series(spark, sf_small)
+    few = spark.createDataFrame(req.orderBy("series_id").limit(3).collect(), req.schema)
+    part = _rows(rf.series_incremental_refresh_from(spark, path, few, scope))
+    whole = _rows(rf.series_incremental_refresh_from(spark, path, req, scope))
+    assert whole == _rows(rf.series_incremental_refresh(spark, sf_small))
+    assert set(part) < set(whole)
