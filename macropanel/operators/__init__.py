@@ -1 +1 @@
-"""Reusable DataFrame operators: filters, lookups, reshaping, history and grouped pandas steps."""
+"""Reusable DataFrame operators: filters, lookups, reshaping and history."""

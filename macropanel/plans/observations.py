@@ -92,12 +92,14 @@ def commodity_workbook_observations(spark: SparkSession, data_dir: str) -> DataF
 
 
 def commodity_wide_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly prices of the wide commodity file as canonical rows."""
-    long = workbooks.commodity_unit_long(spark, data_dir)
-    return long.select(
+    """Monthly values of the wide commodity file in all units as canonical rows; repeats are averaged."""
+    long = workbooks.commodity_months(spark, data_dir)
+    return long.groupBy(_series_key("commodity_name", "unit_name").alias("series_id"), "period").agg(
+        F.avg("value").alias("value")
+    ).select(
         F.lit("IMF").alias("provider"),
         F.lit("commodity_prices").alias("dataset"),
-        _series_key("commodity", "unit").alias("series_id"),
+        "series_id",
         "period",
         _month_start(F.col("period")).alias("period_start"),
         "value",

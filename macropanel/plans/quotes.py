@@ -122,7 +122,7 @@ def quote_history(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = table_dir(spark, "quote_history", data_dir)
     fresh = newest_rows(table_rows_frame(read_table(spark, data_dir, "quote_pages")))
     merged = merge_history(fresh, read_latest(spark, folder))
-    stored = write_version(merged.orderBy(F.col("date").desc()), folder)
+    stored = write_version(merged, folder)
     return stored.select("instrument", *QUOTE_COLUMNS).orderBy(F.col("date").desc(), "instrument")
 
 

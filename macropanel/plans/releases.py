@@ -32,6 +32,7 @@ from macropanel.functions.periods import (
     period_end,
     period_start,
 )
+from macropanel.functions.text import strip_space
 from macropanel.operators.lookup import bounded_broadcast, drop_listed
 from macropanel.sources.store import replace_snapshot
 from macropanel.sources.tables import read_table
@@ -45,15 +46,14 @@ LINE_ID = ["file_name", "line_no"]
 # Building blocks
 
 
-def key_lines(rows: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """Release lines, each counted once, with key, release and line columns.
+def key_lines(rows: DataFrame) -> DataFrame:
+    """Key, release, line id and value of release lines, each counted once.
 
-    ``cols`` adds columns to carry.  Copies share every column, so the dedupe
-    on the line id keeps whole lines; its partial aggregate runs before the
-    shuffle.
+    Copies share every column, so grouping by all the text columns keeps each
+    line once.  With the number alone left to aggregate, Spark groups by hash
+    and sorts nothing.
     """
-    keep = list(dict.fromkeys([*KEY, "release", *LINE_ID, *(cols or [])]))
-    return rows.select(*keep).dropDuplicates(LINE_ID)
+    return rows.groupBy(*KEY, "release", *LINE_ID).agg(F.max("value").alias("value"))
 
 
 def release_lines(rows: DataFrame) -> DataFrame:
@@ -95,7 +95,7 @@ def load_current_values(spark: SparkSession, data_dir: str, as_of: str | None =
     rows = read_table(spark, data_dir, "release_rows").where(usable("value"))
     if as_of is not None:
         rows = rows.where(F.col("release") <= F.lit(as_of))
-    return current_values(key_lines(rows, ["value"]))
+    return current_values(key_lines(rows))
 
 
 def latest_release_of(rows: DataFrame, dataset: str | None = None) -> DataFrame:
@@ -133,7 +133,7 @@ def latest_release_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def release_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revisions of each key between consecutive releases that carry it."""
-    lines = key_lines(read_table(spark, data_dir, "release_rows").where(usable("value")), ["value"])
+    lines = key_lines(read_table(spark, data_dir, "release_rows").where(usable("value")))
     means = per_release_means(lines)
     w = Window.partitionBy(*KEY).orderBy("release")
     return (
@@ -153,7 +153,7 @@ def release_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conflicting_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys with two or more distinct usable values inside one release."""
-    lines = key_lines(read_table(spark, data_dir, "release_rows"), ["value"])
+    lines = key_lines(read_table(spark, data_dir, "release_rows"))
     v = F.when(usable("value"), F.col("value"))
     return (
         lines.groupBy(*KEY, "release")
@@ -219,7 +219,7 @@ def validation_reason() -> F.Column:
     """First failing check of a release line, or null for a good line."""
 
     def blank(c: str) -> F.Column:
-        return F.col(c).isNull() | (F.trim(F.col(c)) == "")
+        return F.col(c).isNull() | (strip_space(c) == "")
 
     t, f = F.col("time"), F.col("frequency")
     period_ok = (

@@ -158,22 +158,28 @@ COMMODITY_ID_COLUMNS = [
 PANEL_UNITS = ["Index", "US Dollars"]
 
 
+def commodity_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every monthly value of the wide commodity file: ``commodity_name, unit_name, period, value``.
+
+    Month columns ``yYYYYmM`` are unpivoted and gaps are dropped.
+    """
+    wide = read_table(spark, data_dir, "commodity_wide")
+    months = [c for c in wide.columns if c not in COMMODITY_ID_COLUMNS]
+    long = wide.unpivot(["commodity_name", "unit_name"], months, "month_col", "value")
+    year, month = (F.regexp_extract("month_col", r"^y([0-9]{4})m([0-9]{1,2})$", part) for part in (1, 2))
+    return long.where(F.col("value").isNotNull() & ~F.isnan("value")).select(
+        "commodity_name", "unit_name", F.concat(year, F.lit("-"), F.lpad(month, 2, "0")).alias("period"), "value"
+    )
+
+
 def commodity_unit_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly commodity prices from the wide file in long form, by unit.
 
-    Month columns ``yYYYYmM`` are unpivoted; gaps are dropped; only the
-    ``Index`` and ``US Dollars`` units are kept; the commodity definition is
-    attached (a commodity without one is dropped, one with two appears
-    twice), and duplicates are averaged.
+    Only the ``Index`` and ``US Dollars`` units are kept; the commodity
+    definition is attached (a commodity without one is dropped, one with two
+    appears twice), and duplicates are averaged.
     """
-    wide = read_table(spark, data_dir, "commodity_wide").where(F.col("unit_name").isin(PANEL_UNITS))
-    months = [c for c in wide.columns if c not in COMMODITY_ID_COLUMNS]
-    long = wide.unpivot(
-        ["commodity_name", "unit_name"], months, "month_col", "value"
-    ).where(F.col("value").isNotNull() & ~F.isnan("value"))
-    ym = F.regexp_extract("month_col", r"^y([0-9]{4})m([0-9]{1,2})$", 1)
-    mm = F.regexp_extract("month_col", r"^y([0-9]{4})m([0-9]{1,2})$", 2)
-    long = long.withColumn("period", F.concat(ym, F.lit("-"), F.lpad(mm, 2, "0")))
+    long = commodity_months(spark, data_dir).where(F.col("unit_name").isin(PANEL_UNITS))
     meta = read_table(spark, data_dir, "commodity_metadata")
     defs = (
         meta.where(F.col("attribute") == "Commodity Definition")

@@ -196,6 +196,9 @@ def test_observation_store_covers_every_provider(spark, sf_small):
     assert out.columns == obs.STORE_COLUMNS
     counts = {r.provider: r.n for r in out.groupBy("provider").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert set(counts) == {"OECD", "FRED", "World Bank", "IMF", "Knoema", "Investing"}
-    parts = obs.observation_frame(spark, sf_small)
-    assert out.count() == parts.count()
+    assert out.count() == out.select("provider", "dataset", "series_id", "period").distinct().count()
+    # Every commodity and unit with a price, counted in the landed file itself.
+    wide = spark.read.parquet(f"{sf_small}/commodity_wide.parquet").toPandas()
+    months = wide.set_index(["commodity_name", "unit_name"]).filter(regex=r"^y\d{4}m\d+$")
+    assert counts["IMF"] == int(months.groupby(level=[0, 1]).mean().notna().sum().sum())
     assert out.where(F.col("period_start").isNull()).count() == 0

@@ -101,8 +101,12 @@ def test_nowcast_matches_numpy_regression(spark, sf_small):
     comp = ts.leading_composite(spark, sf_small).toPandas()
     st = ts.monthly_current(spark, sf_small, "short_term").toPandas()
     lead = {(r.location, r.midx + 1): r.composite for r in comp.itertuples()}
-    out = ts.nowcast_from_leading(spark, sf_small).toPandas()
-    for key, g in out.groupby(["subject", "location", "measure"], dropna=False):
+    out = ts.nowcast_from_leading(spark, sf_small, min_fit=3).toPandas()
+    series = ts.current_with_periods(spark, sf_small).where("dataset = 'short_term'").select(*ts.SERIES).distinct()
+    short = out[out.nowcast.isna()]
+    assert set(out.frequency) == {"M", "Q", "A"} and len(short) + out.nowcast.count() == len(out)
+    assert series.count() >= len(out.drop_duplicates(ts.SERIES)) and not short.duplicated(ts.SERIES).any()
+    for key, g in out[(out.frequency == "M") & out.nowcast.notna()].groupby(["subject", "location", "measure"], dropna=False):
         subject, location, measure = key
         s = st[(st.subject == subject) & (st.location == location)]
         s = s[s.measure.isna()] if measure is None or measure != measure else s[s.measure == measure]
@@ -150,3 +154,42 @@ def test_latest_short_term_vintage_equals_latest_panel(spark, sf_small):
     a = sorted(map(tuple, vint.where(F.col("release") == latest).drop("release").collect()))
     b = sorted(map(tuple, pan.short_term_long_frame(spark, sf_small).collect()))
     assert a == b
+
+
+def _current(monkeypatch, spark, rows):
+    """Makes the jobs work on current values ``rows`` of (dataset, subject, frequency, time, midx, value)."""
+    df = spark.createDataFrame(
+        [(d, s, "AAA", f, None, t, m, float(v)) for d, s, f, t, m, v in rows],
+        "dataset string, subject string, location string, frequency string, measure string, time string, midx bigint, value double",
+    )
+    monkeypatch.setattr(ts, "current_with_periods", lambda *_: df)
+
+
+def test_correlation_at_a_high_level(monkeypatch, spark):
+    # Made-up series of unit variance near two million, and a constant one.
+    x, y = np.random.default_rng(5).normal(size=(2, 40)) + 2_000_000
+    series = {"X": x, "Y": y, "Z": np.full(40, 0.1)}
+    months = [(f"{2000 + i // 12}-{i % 12 + 1:02d}", 24000 + i) for i in range(40)]
+    _current(monkeypatch, spark, [("leading", s, "M", t, m, v[i]) for s, v in series.items() for i, (t, m) in enumerate(months)])
+    (row,) = ts.series_correlation(spark, "").collect()
+    assert (row.subject_a, row.subject_b, row.n_common) == ("X", "Y", 40)
+    assert np.isclose(row["corr"], np.corrcoef(x, y)[0, 1], atol=1e-9)
+
+
+def test_short_series_stay_without_a_seasonal_part(monkeypatch, spark):
+    _current(monkeypatch, spark, [("leading", "S", "M", f"2020-{m:02d}", 24240 + m - 1, m) for m in range(1, 6)])
+    rows = ts.seasonal_adjustment(spark, "").collect()
+    assert [r.value for r in sorted(rows)] == [1, 2, 3, 4, 5]
+    assert all(r.seasonal is None and r.adjusted is None for r in rows)
+
+
+def test_quarterly_nowcast(monkeypatch, spark, tmp_path):
+    # Made-up values: each quarter is twice the mean lead of the quarter before, plus one.
+    lead = np.random.default_rng(8).normal(size=60)
+    z = (lead - lead.mean()) / lead.std(ddof=1)
+    rows = [("leading", "L", "M", f"{2000 + i // 12}-{i % 12 + 1:02d}", 24000 + i, lead[i]) for i in range(60)]
+    quarters = [2 * z[3 * q - 3 : 3 * q].mean() + 1 for q in range(1, 21)]
+    rows += [("short_term", "S", "Q", f"{2000 + q // 4}-Q{q % 4 + 1}", 24000 + 3 * q, quarters[q - 1]) for q in range(1, 20)]
+    _current(monkeypatch, spark, rows)
+    (row,) = ts.nowcast_from_leading(spark, str(tmp_path)).collect()
+    assert (row.time, row.n_fit) == ("2005-Q1", 19) and np.isclose(row.nowcast, quarters[19])
