@@ -1,14 +1,13 @@
 """Finding licence notices in documents with an index of rare words.
 
-The index holds every position of every word of the known notices.  A text
-is looked up by its licence words that are rarest in the corpus.  Each hit
-says where a notice would begin; hits that agree on that place are counted,
-and the place is accepted when its key phrases stand there word by word.
+Each known notice is looked up by the word of its key phrases that is rarest
+in the corpus.  A notice cannot stand in a text without this word, whatever
+else the text holds.  Each hit says where the notice would begin, and the
+place is accepted when its key phrases stand there word by word.
 """
 
 from __future__ import annotations
 
-import math
 import re
 from collections.abc import Iterator
 
@@ -68,8 +67,6 @@ NOTICES: tuple[tuple[str, str, tuple[str, ...]], ...] = (
     ("cc-by-nc-4.0", "Licensed under CC BY-NC 4.0", ("cc by nc 4 0",)),
     ("cc-by-nd-4.0", "Licensed under CC BY-ND 4.0", ("cc by nd 4 0",)),
 )
-# A text is looked up by so many of its rarest licence words, and all their ties.
-RARE_WORDS = 12
 
 
 def _words(text: str) -> list[str]:
@@ -80,20 +77,23 @@ def _hashes(text: str) -> np.ndarray:
     return find_words(pa.array([text]), ALPHANUMERIC)[1]
 
 
+def _standing(words: np.ndarray, starts: np.ndarray, phrase: np.ndarray) -> np.ndarray:
+    """Those of ``starts`` at which ``phrase`` stands word by word."""
+    starts = starts[(starts >= 0) & (starts + len(phrase) <= len(words))]
+    for k, word in enumerate(phrase):
+        starts = starts[words[starts + k] == word]
+    return starts
+
+
 class NoticeIndex:
-    """Word positions of all notices, and the words' rarity in the corpus."""
+    """Key phrases of all notices, and the rare word by which each is looked up."""
 
-    def __init__(self, notices=NOTICES, frequencies: dict[int, int] | None = None, n_docs: int = 0):
+    def __init__(self, notices=NOTICES, frequencies: dict[int, int] | None = None):
         self.notices = notices
         vocabulary = np.unique(np.concatenate([_hashes(text) for _, text, _ in notices]))
         self.vocabulary = vocabulary
-        frequencies = frequencies or {}
-        self.idf = np.array([math.log((n_docs + 1) / (frequencies.get(int(h), 0) + 1)) for h in vocabulary.astype(np.int64)])
+        n_texts = [(frequencies or {}).get(h, 0) for h in vocabulary.astype(np.int64).tolist()]
         self.length = [len(_hashes(text)) for _, text, _ in notices]
-        self.postings: dict[int, list[tuple[int, int]]] = {}
-        for n, (_, text, _) in enumerate(notices):
-            for place, word in enumerate(np.searchsorted(vocabulary, _hashes(text))):
-                self.postings.setdefault(int(word), []).append((n, place))
         # Each notice's key phrases with their place in it.
         self.keys = []
         for _, text, keys in notices:
@@ -103,6 +103,13 @@ class NoticeIndex:
                 place = next(i for i in range(len(words)) if words[i : i + len(key)] == key)
                 spans.append((place, _hashes(" ".join(key))))
             self.keys.append(spans)
+        # For each word, the notices looked up by it and its place in them.
+        self.lookup: dict[int, list[tuple[int, int]]] = {}
+        for n, spans in enumerate(self.keys):
+            placed = [(at + k, word) for at, key in spans for k, word in enumerate(np.searchsorted(vocabulary, key).tolist())]
+            place, word = min(placed, key=lambda x: n_texts[x[1]])
+            self.lookup.setdefault(word, []).append((n, place))
+        self.looked_up = np.isin(np.arange(len(vocabulary)), list(self.lookup))
 
     def members(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions of licence words among ``hashes``, and which words they are."""
@@ -117,25 +124,20 @@ class NoticeIndex:
         that overlaps a gap or another wording of the rest still counts: only
         the phrase has to match fully.
         """
-        present = np.unique(known)
-        rare = np.sort(self.idf[present])[::-1][:RARE_WORDS]
-        looked_up = self.idf[known] >= rare[-1]
-        votes: dict[tuple[int, int], int] = {}
-        for place, word in zip(places[looked_up].tolist(), known[looked_up].tolist()):
-            for notice, offset in self.postings[word]:
-                votes[notice, place - offset] = votes.get((notice, place - offset), 0) + 1
+        asked = self.looked_up[known]
+        hits, hit_words = places[asked], known[asked]
         labels, best = set(), 0.0
-        for (notice, start), count in votes.items():
-            if count < 2 or not all(self._stands(words, start + at, key) for at, key in self.keys[notice]):
-                continue
-            labels.add(self.notices[notice][0])
-            inside = words[max(start, 0) : start + self.length[notice]]
-            best = max(best, len(self.members(inside)[0]) / self.length[notice])
-        return labels, min(best, 1.0)
-
-    @staticmethod
-    def _stands(words: np.ndarray, at: int, key: np.ndarray) -> bool:
-        return at >= 0 and np.array_equal(words[at : at + len(key)], key)
+        for word in np.unique(hit_words).tolist():
+            for notice, place in self.lookup[word]:
+                starts = hits[hit_words == word] - place
+                for at, key in self.keys[notice]:
+                    starts = _standing(words, starts + at, key) - at
+                if len(starts):
+                    labels.add(self.notices[notice][0])
+                    length = self.length[notice]
+                    inside = np.searchsorted(places, starts + length) - np.searchsorted(places, starts)
+                    best = max(best, int(inside.max()) / length)
+        return labels, best
 
 
 def word_frequencies(rows: DataFrame, index: NoticeIndex) -> dict[int, int]:
@@ -168,7 +170,7 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     lower case.  Null and empty texts have no words and no labels.
     """
     rows = docs.select("doc_id", text_of().alias("text"))
-    index = NoticeIndex(frequencies=word_frequencies(rows, NoticeIndex()), n_docs=rows.count())
+    index = NoticeIndex(frequencies=word_frequencies(rows, NoticeIndex()))
     phrases = [(label, _hashes(phrase)) for phrase, label in PHRASES.items()]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,10 +186,7 @@ def scan_licences(docs: DataFrame) -> DataFrame:
                 starts: list[int] = []
                 base = set()
                 for label, phrase in phrases:
-                    first = places[words[places] == phrase[0]]
-                    first = first[first + len(phrase) <= len(words)]
-                    for k in range(1, len(phrase)):
-                        first = first[words[first + k] == phrase[k]]
+                    first = _standing(words, places, phrase)
                     starts += first.tolist()
                     base |= {label} if len(first) else set()
                 labels, share = index.find(words, places, known) if len(places) else (set(), 0.0)

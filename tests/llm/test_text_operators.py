@@ -152,6 +152,18 @@ def test_licence_notice_with_changed_surroundings(spark):
     assert row.labels == "apache,apache-2.0"
 
 
+def test_every_notice_of_a_text_is_found(spark):
+    notices = [(label, text) for label, text, _ in licences.NOTICES]
+    pairs = [({a, b}, f"{x}. {y}") for a, x in notices for b, y in notices]
+    rows = [*pairs, ({label for label, _ in notices}, "\n".join(text for _, text in notices))]
+    # Other documents made up for this test make the words of some notices common.
+    common = [f"{text} {k}" for k in range(20) for label, text in notices if label in ("apache-2.0", "mit")]
+    texts = [text for _, text in rows] + common
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: set(r.labels.split(",")) for r in licences.scan_licences(table).collect()}
+    assert all(labels <= got[k] for k, (labels, _) in enumerate(rows))
+
+
 def test_next_text_and_containment(docs):
     got = fingerprints.with_next_text(docs).collect()
     assert len(got) == docs.count()
