@@ -66,15 +66,13 @@ def domain_posteriors(
     return scored.select(*keep, "tokens", F.concat(known, padding).alias("posterior"))
 
 
-def fit_rates(
-    rows: DataFrame, targets: list[float], lowest: float = 0.0, highest: float = 4.0, steps: int = 40
-) -> Column:
+def fit_rates(rows: DataFrame, targets: list[float], lowest: float = 0.0, steps: int = 40) -> Column:
     """Rate of each document, as an expression over its ``posterior``.
 
     Minimises the squared gaps between the domains' expected shares of tokens
-    and ``targets``, each over the domain's present share, with every rate
-    from ``lowest`` to ``highest``.  Shares refer to the present number of tokens, or to as many more as it takes
-    when ``lowest`` keeps a domain above its target.
+    and ``targets``, each over the domain's present share, with every rate at
+    ``lowest`` or above.  Shares refer to the present number of tokens, or to
+    as many more as it takes when ``lowest`` keeps a domain above its target.
 
     Each step of the projected gradient descent sums tokens by domain and
     corrects all rates by their posterior's part in the gaps.  A rate follows
@@ -104,20 +102,20 @@ def fit_rates(
         if history and max(abs(a - b) for a, b in zip(step, history[-1])) < 1e-5:
             break
         history.append(step)
-        rate = _rate(history, lowest, highest)
-    return _rate(history, lowest, highest, _rounded())
+        rate = _rate(history, lowest)
+    return _rate(history, lowest, _rounded())
 
 
 def _rounded() -> Column:
     return F.transform("posterior", lambda p: F.round(p, 2))
 
 
-def _rate(history: list[list[float]], lowest: float, highest: float, posterior: Column | None = None) -> Column:
+def _rate(history: list[list[float]], lowest: float, posterior: Column | None = None) -> Column:
     posterior = F.col("posterior") if posterior is None else posterior
 
     def step(rate: Column, gaps: Column) -> Column:
         part = F.aggregate(F.zip_with(posterior, gaps, lambda p, g: p * g), F.lit(0.0), lambda a, x: a + x)
-        return F.least(F.greatest(rate - part, F.lit(lowest)), F.lit(highest))
+        return F.greatest(rate - part, F.lit(lowest))
 
     steps = ", ".join("array(" + ", ".join(f"{g!r}D" for g in gaps) + ")" for gaps in history)
     return F.aggregate(F.expr(f"array({steps})"), F.lit(1.0), step)

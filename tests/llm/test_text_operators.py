@@ -198,6 +198,17 @@ def test_mixing_reaches_the_targets(spark):
         assert sum(r.rate * r.tokens for r in mixed if r.lang == lang) / total == pytest.approx(share, abs=0.02)
 
 
+@pytest.mark.parametrize("lowest", [0.0, 1.0])
+def test_mixing_reaches_the_target_of_a_scarce_language(spark, lowest):
+    words = {"en": "the cat of the house ", "de": "der Hund und die Katze ", "fr": "le chat et la maison ", "es": "el perro que los gatos "}
+    langs = ["en"] * 180 + ["de"] * 10 + ["fr"] * 8 + ["es"] * 2
+    table = spark.createDataFrame([(k, words[x] * 5, x) for k, x in enumerate(langs)], "doc_id long, text string, lang string")
+    mixed = mixing.mix_domains(table, "lang", mixing.LANGUAGE_TARGETS, ["doc_id", "lang"], lowest).collect()
+    total = sum(r.rate * r.tokens for r in mixed)
+    for lang, share in mixing.LANGUAGE_TARGETS.items():
+        assert sum(r.rate * r.tokens for r in mixed if r.lang == lang) / total == pytest.approx(share, abs=0.02)
+
+
 def test_mixing_of_odd_rows(docs):
     packed = docs.select(F.struct("*").alias("row"), "text", "lang")
     got = mixing.mix_domains(packed, "lang", {"en": 0.5, "de": 0.5}, ["row"], lowest=1.0)
