@@ -172,6 +172,17 @@ def test_next_text_and_containment(docs):
         assert following[5] == TEXTS[4] and following[2] == TEXTS[1] and following[8] == ""
 
 
+def test_short_texts_are_found_whole_in_longer_ones(spark, tmp_path):
+    # Made up for this test: each short text stands in the long one that follows it in descending id.
+    parts = [" ".join(f"part{k}word{i}" for i in range(9)) for k in range(40)]
+    rows = [x for k, part in enumerate(parts) for x in ((2 * k + 1, part), (2 * k, f"{BASE} {part} {BASE}"))]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: r for r in fingerprints.document_fingerprints(spark, str(tmp_path)).collect()}
+    assert all(got[2 * k + 1].near_next == 1 for k in range(40))
+    # The edit leaves at least five whole words of the nine, so one shingle or more.
+    assert all(got[2 * k + 1].near_edited > 0 for k in range(40))
+
+
 def test_language_model_base_score_and_gain(spark):
     rows = [(k, " ".join(["the cat sat", "le chat dort"][k % 2] for _ in range(20)), k >= 40) for k in range(50)]
     rows += [(50, None, True), (51, "", False)]
