@@ -1,11 +1,11 @@
-"""Near-duplicate documents by ProbMinHash signatures of weighted shingles.
-
-Every shingle of five words sends a Poisson stream of arrivals, the faster
-the more often the text repeats it, and each place of the signature keeps the
-shingle that arrives first.  Two texts agree in a place with a chance equal
-to their probability Jaccard similarity.  Texts that agree in a whole band of
-places are candidates, and the exact Jaccard similarity of their shingle sets
-decides.
+"""Near-duplicate documents by ProbMinHash signatures of shingle sets.
+
+Every distinct shingle of five words sends a Poisson stream of arrivals, and
+each place of the signature keeps the shingle that arrives first.  All
+shingles weigh the same, however often a text repeats them, so two texts agree
+in a place with a chance equal to the Jaccard similarity of their shingle
+sets.  Texts that agree in a whole band of places are candidates, and the
+exact value of the same similarity decides.
 """
 
 from __future__ import annotations
@@ -62,7 +62,7 @@ def sketch_texts(docs: DataFrame) -> DataFrame:
 
     ``text_key`` is a 64-bit hash of the exact text.  ``shingles`` holds the distinct
     shingles as 32-bit hashes; a chance match changes a similarity by less
-    than its fifth decimal.  A shingle seen k times in a text weighs 1 + ln k.
+    than its fifth decimal.
     A text without words has no bands and no shingles.
     """
 
@@ -74,9 +74,8 @@ def sketch_texts(docs: DataFrame) -> DataFrame:
             # Row and the shingle's first 48 bits in one number sort fastest.
             both = np.sort((row.astype(np.uint64) << np.uint64(48)) | (shingle >> np.uint64(16)))
             at = np.flatnonzero(np.append(True, both[1:] != both[:-1])[: len(both)])
-            times = np.diff(np.append(at, len(both)))
             row, shingle = (both[at] >> np.uint64(48)).astype(np.int64), both[at] << np.uint64(16)
-            winner = signatures(row, shingle, 1 + np.log(times), n, BANDS * BAND_PLACES).reshape(n, BANDS, BAND_PLACES)
+            winner = signatures(row, shingle, np.ones(len(row)), n, BANDS * BAND_PLACES).reshape(n, BANDS, BAND_PLACES)
             keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (n, BANDS))
             for k in range(BAND_PLACES):
                 keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + winner[:, :, k])

@@ -132,6 +132,16 @@ def test_near_duplicates(docs):
     assert near_duplicates.drop_near_duplicates(docs).count() == len({r.class_id for r in got})
 
 
+def test_repeated_passages_do_not_hide_near_duplicates(spark):
+    rows = []
+    for k in range(80):
+        passage, rest = ([f"{kind}{k}x{i}" for i in range(n)] for kind, n in (("again", 40), ("once", 80)))
+        # Both texts have the same set of shingles.
+        rows += [(2 * k + more, " ".join(passage * (1 + 19 * more) + passage[:4] + rest)) for more in (0, 1)]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.class_id == r.doc_id // 2 * 2 for r in got)
+
+
 def test_signatures_estimate_similarity():
     elements = np.arange(1, 301, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     row = np.repeat([0, 1], 200)
