@@ -11,7 +11,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from macropanel.functions.periods import MONTH_LABEL_RE, QUARTER_LABEL_RE, period_start
 from macropanel.operators.reshape import cube_to_long
+from macropanel.plans.releases import current_values_cte, load_current_values
 from macropanel.sources.store import replace_snapshot, write_csv_export
 from macropanel.sources.tables import read_table
 
@@ -72,6 +74,35 @@ def short_term_frame(
     return cube_to_long(sl, ["period", "country", "subject", "frequency"])
 
 
+RECONCILE_KEY = ["subject", "country", "measure", "frequency", "period"]
+
+
+def short_term_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Short-term indicators as delivered in release files beside the same from the cube.
+
+    One row per key found on either side, with the difference where both have a
+    value.  Both sides are stacked and grouped, which treats null keys as equal
+    and needs no join.  Quarters are dated by their last month, as in the cube.
+    """
+    current = load_current_values(spark, data_dir).where(F.col("dataset") == "short_term")
+    start, time, frequency = period_start("time"), F.col("time"), F.col("frequency")
+    month = F.when((frequency == "M") & time.rlike(MONTH_LABEL_RE), start).when(
+        (frequency == "Q") & time.rlike(QUARTER_LABEL_RE), F.add_months(start, 2)
+    )
+    nothing = F.lit(None).cast("double")
+    released = current.withColumn("period", month).where("period IS NOT NULL").withColumnRenamed("location", "country")
+    released = released.select(*RECONCILE_KEY, F.col("value").alias("release_value"), nothing.alias("cube_value"))
+
+    cells = cube_slice(read_table(spark, data_dir, "cube_cells"), "short_term", ["M", "Q"])
+    flat = cube_to_long(cells.withColumn("period", F.to_date("period_date")), RECONCILE_KEY)
+    flat = flat.select(*RECONCILE_KEY, nothing.alias("release_value"), F.col("value").alias("cube_value"))
+
+    both = released.unionByName(flat).groupBy(*RECONCILE_KEY).agg(
+        F.max("release_value").alias("release_value"), F.max("cube_value").alias("cube_value")
+    )
+    return both.withColumn("difference", F.col("cube_value") - F.col("release_value"))
+
+
 PMI_SCHEMA = "period date, country string, indicator string, frequency string, value double"
 
 
@@ -155,6 +186,30 @@ FROM cube_cells
 WHERE cube = 'short_term' AND measure = 'ST' AND frequency IN ('M', 'Q') AND value IS NOT NULL
 GROUP BY ALL"""
 
+# Short-term indicators from releases and from the cube, side by side.
+SHORT_TERM_RECONCILE_SQL = current_values_cte() + """,
+released AS (
+    SELECT subject, location AS country, measure, frequency, value AS release_value,
+        CASE WHEN frequency = 'M' AND regexp_full_match("time", '[0-9]{4}-(0[1-9]|1[0-2])')
+                THEN CAST("time" || '-01' AS DATE)
+             WHEN frequency = 'Q' AND regexp_full_match("time", '[0-9]{4}-Q[1-4]')
+                THEN make_date(CAST(left("time", 4) AS INT), 3 * CAST(right("time", 1) AS INT), 1) END AS period
+    FROM current WHERE dataset = 'short_term'
+),
+cells AS (
+    SELECT subject, country, measure, frequency, CAST(period_date AS DATE) AS period, avg(value) AS cube_value
+    FROM cube_cells
+    WHERE cube = 'short_term' AND frequency IN ('M', 'Q') AND value IS NOT NULL AND NOT isnan(value)
+    GROUP BY ALL
+)
+SELECT coalesce(r.subject, c.subject) AS subject, coalesce(r.country, c.country) AS country,
+       coalesce(r.measure, c.measure) AS measure, coalesce(r.frequency, c.frequency) AS frequency,
+       coalesce(r.period, c.period) AS period, release_value, cube_value, cube_value - release_value AS difference
+FROM (SELECT * FROM released WHERE period IS NOT NULL) r FULL JOIN cells c
+  ON r.subject IS NOT DISTINCT FROM c.subject AND r.country IS NOT DISTINCT FROM c.country
+ AND r.measure IS NOT DISTINCT FROM c.measure AND r.frequency IS NOT DISTINCT FROM c.frequency
+ AND r.period = c.period"""
+
 # Monthly purchasing-managers cells for 2002 to 2020, averaged per tuple.
 PMI_CUBE_SQL = """
 SELECT CAST(period_date AS DATE) AS period, country, subject AS indicator, frequency, avg(value) AS value

@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from macropanel.functions.numbers import usable
+from macropanel.functions.numbers import nan_to_null, usable
 from macropanel.functions.periods import (
     MONTH_LABEL_RE,
     QUARTER_LABEL_RE,
@@ -34,6 +34,7 @@ from macropanel.functions.periods import (
 )
 from macropanel.functions.text import strip_space
 from macropanel.operators.lookup import bounded_broadcast, drop_listed
+from macropanel.sources.csv_files import csv_scan
 from macropanel.sources.store import replace_snapshot
 from macropanel.sources.tables import read_table
 
@@ -110,6 +111,37 @@ def latest_release_of(rows: DataFrame, dataset: str | None = None) -> DataFrame:
     return rows.join(bounded_broadcast(latest), ["dataset", "release"], "left_semi")
 
 
+# Release columns and the header names providers give them.
+RELEASE_HEADERS = {
+    "line_no": "line_no",
+    "subject": "SUBJECT",
+    "subject_name": "Subject",
+    "location": "LOCATION",
+    "country": "Country",
+    "time": "TIME",
+    "frequency": "Frequency",
+    "measure": "Measure",
+    "unit": "Unit",
+    "value": "Value",
+}
+
+
+def read_release_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of all CSV releases under ``folder``, with its file's path in ``file_name``.
+
+    Columns are matched by each file's own header.  Text stays as it is, and
+    values that are missing, ``NaN`` or no numbers are null.
+    """
+    lines = csv_scan(spark, folder, RELEASE_HEADERS, file_column="file_name")
+    texts = [c for c in RELEASE_HEADERS if c not in ("line_no", "value")]
+    return lines.select(
+        "file_name",
+        F.col("line_no").try_cast("bigint").alias("line_no"),
+        *texts,
+        nan_to_null(F.col("value").try_cast("double")).alias("value"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Jobs
 

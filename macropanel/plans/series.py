@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from macropanel.functions.text import coverage_label, strip_space
 from macropanel.operators.clean import drop_missing
+from macropanel.operators.history import value_versions
 from macropanel.operators.lookup import bounded_broadcast, keep_listed
 from macropanel.operators.reshape import pivot_mean
 from macropanel.sources.store import read_latest, replace_snapshot, table_dir, write_version
@@ -149,10 +150,9 @@ def series_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def metadata_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Newest series record of each requested series with its fetch order."""
-    newest = newest_successful(spark, data_dir, "series")
-    parsed = newest.select(
+def series_records(responses: DataFrame) -> DataFrame:
+    """Attribute record of each response with its fetch order; a response without one gives no row."""
+    parsed = responses.select(
         "series_id", "requested_at", "response_id", F.from_json("body", SERIES_BODY).alias("_b")
     )
     rec = parsed.select("series_id", "requested_at", "response_id", F.get(F.col("_b.seriess"), 0).alias("_r"))
@@ -161,6 +161,30 @@ def metadata_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def metadata_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest series record of each requested series with its fetch order."""
+    return series_records(newest_successful(spark, data_dir, "series"))
+
+
+# Attributes whose change redefines a series.
+DEFINING_ATTRIBUTES = ["title", "frequency_short", "units", "seasonal_adjustment"]
+
+
+def series_meta_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of the attributes that define a requested series, with its validity.
+
+    A provider may redefine a series without notice, for instance change its
+    units.  All successful fetches count, by time of request, whatever order
+    they landed in.
+    """
+    fetched = successful(read_table(spark, data_dir, "api_responses"), "series")
+    fetched = keep_listed(fetched, requested_series(spark, data_dir), "series_id")
+    day = F.to_date("requested_at")
+    return value_versions(
+        series_records(fetched), "series_id", DEFINING_ATTRIBUTES, ["requested_at", "response_id"], day
+    )
+
+
 def series_meta_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upserts the newest attribute record of each requested series into the
     stored metadata; the newest fetch wins whole, whatever order batches
@@ -343,6 +367,37 @@ SELECT series_id,
     json_extract_string(body, '$.seriess[0].last_updated') AS last_updated
 FROM newest WHERE json_extract(body, '$.seriess[0]') IS NOT NULL"""
 
+# Runs of equal title, frequency, units and adjustment over all fetches of each requested series.
+SERIES_META_HISTORY_SQL = "WITH " + _REQUESTED_CTE + """,
+records AS (
+    SELECT series_id, requested_at, response_id,
+        json_extract_string(body, '$.seriess[0].title') AS title,
+        json_extract_string(body, '$.seriess[0].frequency_short') AS frequency_short,
+        json_extract_string(body, '$.seriess[0].units') AS units,
+        json_extract_string(body, '$.seriess[0].seasonal_adjustment') AS seasonal_adjustment
+    FROM api_responses
+    WHERE endpoint = 'series' AND status = 200 AND series_id IN (SELECT series_id FROM requested)
+      AND json_extract(body, '$.seriess[0]') IS NOT NULL
+),
+marked AS (
+    SELECT *, CASE WHEN lag(response_id) OVER w IS NULL
+        OR (title, frequency_short, units, seasonal_adjustment) IS DISTINCT FROM
+           (lag(title) OVER w, lag(frequency_short) OVER w, lag(units) OVER w, lag(seasonal_adjustment) OVER w)
+        THEN 1 ELSE 0 END AS starts
+    FROM records WINDOW w AS (PARTITION BY series_id ORDER BY requested_at, response_id)
+),
+numbered AS (
+    SELECT *, sum(starts) OVER (PARTITION BY series_id ORDER BY requested_at, response_id) AS version FROM marked
+),
+versions AS (
+    SELECT series_id, CAST(version AS BIGINT) AS version, title, frequency_short, units, seasonal_adjustment,
+           min(requested_at) AS valid_from, count(*) AS n_records
+    FROM numbered GROUP BY ALL
+)
+SELECT series_id, version, title, frequency_short, units, seasonal_adjustment, valid_from,
+       lead(valid_from) OVER (PARTITION BY series_id ORDER BY version) AS valid_to, n_records
+FROM versions"""
+
 # Observations joined to curated master rows, averaged per row and period.
 SERIES_PANEL_LONG_SQL = _OBS_CTE + """,
 m AS (
