@@ -57,7 +57,7 @@ def short_term_cube(
 ) -> DataFrame:
     """Flattens the short-term cube for measure ``ST`` to one row per
     country, subject, frequency and period; stores the cube snapshot."""
-    flat = short_term_frame(spark, data_dir, subjects, countries)
+    flat = short_term_frame(spark, data_dir, subjects, countries).drop("measure")
     return replace_snapshot(flat, "short_term_cube", data_dir)
 
 
@@ -66,12 +66,13 @@ def short_term_frame(
     data_dir: str,
     subjects: list[str] | None = None,
     countries: list[str] | None = None,
+    measure: str | None = "ST",
 ) -> DataFrame:
-    """Short-term cube cells of measure ST, averaged per tuple (not stored)."""
+    """Short-term cube cells of one measure, or with None of all, averaged per tuple (not stored)."""
     cells = read_table(spark, data_dir, "cube_cells")
-    sl = cube_slice(cells, "short_term", ["M", "Q"], {"subject": subjects, "country": countries}, measure="ST")
+    sl = cube_slice(cells, "short_term", ["M", "Q"], {"subject": subjects, "country": countries}, measure=measure)
     sl = sl.withColumn("period", F.to_date("period_date"))
-    return cube_to_long(sl, ["period", "country", "subject", "frequency"])
+    return cube_to_long(sl, ["period", "country", "subject", "frequency", "measure"])
 
 
 RECONCILE_KEY = ["subject", "country", "measure", "frequency", "period"]
@@ -93,9 +94,9 @@ def short_term_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     released = current.withColumn("period", month).where("period IS NOT NULL").withColumnRenamed("location", "country")
     released = released.select(*RECONCILE_KEY, F.col("value").alias("release_value"), nothing.alias("cube_value"))
 
-    cells = cube_slice(read_table(spark, data_dir, "cube_cells"), "short_term", ["M", "Q"])
-    flat = cube_to_long(cells.withColumn("period", F.to_date("period_date")), RECONCILE_KEY)
-    flat = flat.select(*RECONCILE_KEY, nothing.alias("release_value"), F.col("value").alias("cube_value"))
+    flat = short_term_frame(spark, data_dir, measure=None).select(
+        *RECONCILE_KEY, nothing.alias("release_value"), F.col("value").alias("cube_value")
+    )
 
     both = released.unionByName(flat).groupBy(*RECONCILE_KEY).agg(
         F.max("release_value").alias("release_value"), F.max("cube_value").alias("cube_value")

@@ -108,9 +108,9 @@ def commodity_wide_observations(spark: SparkSession, data_dir: str) -> DataFrame
 
 def cube_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flattened short-term and purchasing-managers cube cells as canonical rows."""
-    st = cubes.short_term_frame(spark, data_dir).select(
+    st = cubes.short_term_frame(spark, data_dir, measure=None).select(
         F.lit("short_term").alias("dataset"),
-        _series_key("subject", "country", "frequency").alias("series_id"),
+        _series_key("subject", "country", "measure", "frequency").alias("series_id"),
         "period",
         "value",
     )

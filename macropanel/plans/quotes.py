@@ -20,7 +20,14 @@ from macropanel.functions.text import strip_space
 from macropanel.operators.reshape import pivot_mean
 from macropanel.sources.html_tables import html_table_rows
 from macropanel.plans.workbooks import commodity_long_frame
-from macropanel.sources.store import read_latest, replace_snapshot, table_dir, write_version
+from macropanel.sources.store import (
+    list_versions,
+    read_history,
+    replace_snapshot,
+    table_dir,
+    version_path,
+    write_version,
+)
 from macropanel.sources.tables import read_table
 
 # Header labels of a quote table and the column each becomes: date, close,
@@ -86,8 +93,10 @@ def quote_page_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 HISTORY_ORDER_COLUMNS = ["fetched_at", "page_id", "row_no"]
 
 
-def _newest_per_day(rows: DataFrame) -> DataFrame:
-    """Per (instrument, date): the cells of the newest page's row, with its order."""
+def newest_rows(rows: DataFrame) -> DataFrame:
+    """Per instrument and trimmed date, the row of the newest page (greatest
+    fetched_at, then page_id), smallest row_no within it, with its order."""
+    rows = rows.withColumn("date", strip_space("date"))
     order = F.struct("fetched_at", "page_id", (-F.col("row_no")).alias("neg_row"))
     best = F.max_by(F.struct(*QUOTE_COLUMNS[1:], *HISTORY_ORDER_COLUMNS), order)
     return rows.groupBy("instrument", "date").agg(best.alias("_b")).select(
@@ -95,20 +104,6 @@ def _newest_per_day(rows: DataFrame) -> DataFrame:
     )
 
 
-def newest_rows(rows: DataFrame) -> DataFrame:
-    """Per instrument and trimmed date, the row of the newest page (greatest
-    fetched_at, then page_id), smallest row_no within it, with its order."""
-    return _newest_per_day(rows.withColumn("date", strip_space("date")))
-
-
-def merge_history(fresh: DataFrame, old: DataFrame | None) -> DataFrame:
-    """Upserts newest rows into stored history; order columns travel along, so
-    the result does not depend on which batch arrived first."""
-    if old is None:
-        return fresh
-    return _newest_per_day(fresh.unionByName(old.select(*fresh.columns)))
-
-
 def history_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily history per instrument from all landed pages (not stored)."""
     rows = table_rows_frame(read_table(spark, data_dir, "quote_pages"))
@@ -116,14 +111,27 @@ def history_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quote_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merges all decoded quote rows into stored daily history where the
-    newest page's row wins whole; writes a new history version and returns
-    it newest date first."""
+    """Adds the rows of newly landed pages to the stored daily history and
+    returns it newest date first; the newest page's row of a day wins whole.
+
+    A run decodes and writes only pages that no earlier run has taken in.
+    Stored rows carry their page's order, so readers find the newest row of
+    each day whatever the order of runs.  A run first notes its pages and then
+    writes their rows under the same number; pages without rows, after a
+    failure, count as new again.
+    """
     folder = table_dir(spark, "quote_history", data_dir)
-    fresh = newest_rows(table_rows_frame(read_table(spark, data_dir, "quote_pages")))
-    merged = merge_history(fresh, read_latest(spark, folder))
-    stored = write_version(merged, folder)
-    return stored.select("instrument", *QUOTE_COLUMNS).orderBy(F.col("date").desc(), "instrument")
+    taken_in = table_dir(spark, "quote_history_pages", data_dir)
+    pages = read_table(spark, data_dir, "quote_pages")
+    done = set(list_versions(spark, folder))
+    known = [version_path(taken_in, v) for v in list_versions(spark, taken_in) if v in done]
+    fresh = pages.join(spark.read.parquet(*known), "page_id", "left_anti") if known else pages
+
+    version = max([*done, *list_versions(spark, taken_in)], default=-1) + 1
+    noted = write_version(fresh.select("page_id"), taken_in, version)
+    write_version(newest_rows(table_rows_frame(pages.join(noted, "page_id", "left_semi"))), folder, version)
+    history = newest_rows(read_history(spark, folder))
+    return history.select("instrument", *QUOTE_COLUMNS).orderBy(F.col("date").desc(), "instrument")
 
 
 def close_long_frame(history: DataFrame) -> DataFrame:

@@ -24,6 +24,9 @@ DECODED_FIELDS = "has_table boolean, headers array<string>, row_no int, cells ar
 # Elements that never have an end tag.
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
+TABLE_PARTS = {"table", "thead", "tbody", "tfoot", "tr", "td", "th", "caption"}
+CELLS = {"td", "th", "caption"}
+
 
 class _TableParser(HTMLParser):
     """Collects the first ``<table>`` inside the element with a given id.
@@ -92,12 +95,26 @@ class _TableParser(HTMLParser):
             self.cell = []
             self.cell_tag = tag
 
+    def _closed_by(self, tag):
+        """Position of the open element that an end tag closes, None for a stray one.
+
+        As in browsers, an end tag inside a table reaches nothing outside it,
+        and one inside a cell closes only parts of the table outside the cell.
+        """
+        for place in range(len(self.open) - 1, -1, -1):
+            element = self.open[place]
+            if element == tag:
+                return place
+            if element == "table" or (element in CELLS and tag not in TABLE_PARTS):
+                return None
+        return None
+
     def handle_endtag(self, tag):
-        if self.done or tag not in self.open:
+        place = None if self.done else self._closed_by(tag)
+        if place is None:
             return
         # An end tag also closes the unclosed elements inside its own.
-        while self.open.pop() != tag:
-            pass
+        del self.open[place:]
         if not self.open:
             self._close_row()
             self.done = True

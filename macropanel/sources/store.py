@@ -23,6 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 _VERSION_PREFIX = "version="
 
+# Folders written by this process.  Only these are ever removed.
+_written: set[str] = set()
+
 
 def _jvm_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -129,9 +132,33 @@ def write_version(
             df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
         else:
             df.write.mode("overwrite").parquet(path)
+        _written.add(path)
     return spark.read.parquet(path)
 
 
+def write_new(df: DataFrame, path: str) -> None:
+    """Writes a table to a fresh folder that this process may remove again."""
+    df.write.parquet(path)
+    _written.add(path)
+
+
+def remove_written(spark: SparkSession, paths: list[str]) -> None:
+    """Removes those of ``paths`` that this process has written itself."""
+    for path in _written.intersection(paths):
+        fs, p, _ = _jvm_fs(spark, path)
+        fs.delete(p, True)
+        _written.discard(path)
+
+
+def remove_superseded(spark: SparkSession, folder: str, keep: int = 2) -> None:
+    """Removes versions of a table that this process wrote and later ones replace.
+
+    The newest ``keep`` stay: a reader that began before the last write still
+    finds the version it reads.
+    """
+    remove_written(spark, [version_path(folder, v) for v in list_versions(spark, folder)[:-keep]])
+
+
 def read_history(spark: SparkSession, folder: str) -> DataFrame | None:
     """Rows of a table that grows by one version per batch, or None when there are none.
 
@@ -147,11 +174,15 @@ def compact_history(spark: SparkSession, folder: str, newest: Callable[[DataFram
     """Writes one copy of a table that grows by batches, reduced by ``newest``.
 
     Meant for a schedule of its own: batches can go on landing meanwhile, and
-    readers start from the copy once it is complete.
+    readers start from the copy once it is complete.  What the copy before it
+    held already is then removed, as far as this process wrote it.
     """
     versions = list_versions(spark, folder)
     if versions:
+        before = list_versions(spark, _compacted(folder))
         write_version(newest(read_history(spark, folder)), _compacted(folder), versions[-1])
+        remove_written(spark, [version_path(folder, v) for v in versions if before and v <= before[-1]])
+        remove_superseded(spark, _compacted(folder))
 
 
 def _compacted(folder: str) -> str:
@@ -164,10 +195,14 @@ def replace_snapshot(
     """Replaces the stored table ``name`` with ``df`` and returns what was stored.
 
     ``partition_by`` writes one folder per value, so readers filtering on
-    those columns skip the other folders.
+    those columns skip the other folders.  The replaced version stays for
+    readers that still use it; older ones of this process are removed.
     """
     spark = df.sparkSession
-    return write_version(df, table_dir(spark, name, source), partition_by=partition_by)
+    folder = table_dir(spark, name, source)
+    stored = write_version(df, folder, partition_by=partition_by)
+    remove_superseded(spark, folder)
+    return stored
 
 
 def write_csv_export(df: DataFrame, name: str, vintage: str, source: str | None = None) -> str:

@@ -202,3 +202,24 @@ def test_observation_store_covers_every_provider(spark, sf_small):
     months = wide.set_index(["commodity_name", "unit_name"]).filter(regex=r"^y\d{4}m\d+$")
     assert counts["IMF"] == int(months.groupby(level=[0, 1]).mean().notna().sum().sum())
     assert out.where(F.col("period_start").isNull()).count() == 0
+
+
+def test_replaced_versions_are_removed_but_for_the_last_two(spark, tmp_path):
+    source = str(tmp_path)
+    for n in range(4):
+        stored = store.replace_snapshot(spark.range(n), "counts", source)
+    folder = store.table_dir(spark, "counts", source)
+    assert store.list_versions(spark, folder) == [2, 3] and stored.count() == 3
+    # A version from another process stays.
+    spark.range(9).write.parquet(store.version_path(folder, 0))
+    store.replace_snapshot(spark.range(5), "counts", source)
+    assert store.list_versions(spark, folder) == [0, 3, 4]
+
+
+def test_compaction_leaves_what_readers_need(spark, tmp_path):
+    folder = str(tmp_path / "history")
+    for n in range(3):
+        store.write_version(spark.range(n, n + 2), folder)
+        store.compact_history(spark, folder, lambda rows: rows.distinct())
+        assert store.read_history(spark, folder).distinct().count() == n + 2
+    assert store.list_versions(spark, folder) == [2]

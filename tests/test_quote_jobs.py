@@ -9,8 +9,10 @@ import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from macropanel.plans import quotes as q
+from macropanel.sources import store
 from macropanel.sources.html_tables import parse_table
 from macropanel.sources.tables import read_table
 
@@ -181,3 +183,23 @@ def test_absent_header_gives_null(spark):
     assert len(rows) == 1
     r = rows[0]
     assert (r.date, r.close, r.open, r.volume, r.change) == ("2024-01-02", "1,000.5", None, None, None)
+
+
+def test_stray_end_tags_close_nothing_outside_their_cell():
+    page = """<div id="results_box"><table><thead><tr><th>a</th></tr></thead>
+        <tbody><tr><td>1</div></p></td></tr></span><tr><td><table><tr><td>x</table>2</td></tr></tbody></table></div>"""
+    assert parse_table(page) == (True, ["a"], [["1"], ["x2"]])
+
+
+def test_history_run_adds_only_new_pages(spark, odd_dir, tmp_path):
+    pages = spark.read.parquet(f"{odd_dir}/quote_pages.parquet")
+    late = F.pmod(F.xxhash64("page_id"), F.lit(3)) == 0
+    path = str(tmp_path / "quote_pages.parquet")
+    pages.where(~late).write.parquet(path)
+    first = store.read_latest(spark, store.table_dir(spark, "quote_history", str(tmp_path)))
+    q.quote_history(spark, str(tmp_path)).count()
+    pages.where(late).write.mode("append").parquet(path)
+    got = q.quote_history(spark, str(tmp_path)).collect()
+    added = store.read_latest(spark, store.table_dir(spark, "quote_history", str(tmp_path)))
+    assert first is None and added.join(pages.where(late), "page_id", "left_anti").count() == 0
+    assert sorted(map(tuple, got)) == sorted(map(tuple, q.history_frame(spark, odd_dir).collect()))
