@@ -7,9 +7,12 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macropanel.sources.store import store_root
+from macropanel.sources.store import remove_written, store_root, write_new
 from macropanel.sources.tables import read_table
 
+# Folders of the tables that `stored` has written and nothing has removed yet.
+_work_tables: list[str] = []
+
 # ASCII white space other than the blank.
 SPACES = "\t\n\v\f\r"
 
@@ -57,5 +60,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{store_root(spark)}/text-work/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    write_new(df, path)
+    _work_tables.append(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def drop_work_tables(spark: SparkSession) -> None:
+    """Removes all tables that :func:`stored` has written so far.
+
+    Results of text operators read from them, so call this only once those
+    results have been written or are no longer needed.
+    """
+    remove_written(spark, _work_tables)
+    _work_tables.clear()

@@ -24,6 +24,9 @@ from macropanel.llm.words import find_words, mix, shingles, slices
 from macropanel.operators.lookup import bounded_broadcast
 
 SIMILARITY = 0.8
+# Least common share of the summed sizes of two sets at the similarity, and the slack that keeps rounding harmless.
+SHARED = SIMILARITY / (1 + SIMILARITY)
+ROUNDING = 1e-6
 # Two texts at the similarity above miss all bands with a chance of 1 in 2,000.
 BANDS, BAND_PLACES = 25, 6
 
@@ -122,6 +125,8 @@ def pairs_between_classes(texts: DataFrame, sketches: DataFrame) -> DataFrame:
     Two sets at the similarity share at least one of their rarest shingles,
     those beyond the part that has to agree.  Joining on these alone misses no
     link, and texts that only have a widespread passage in common never meet.
+    The places of a shared shingle also bound what the two sets can still have
+    in common, which keeps out texts that stay just under the similarity.
     """
     own = sketches.join(bounded_broadcast(texts.select("text_key")), "text_key", "left_semi").groupBy("text_key")
     sets = own.agg(F.array_distinct(F.first("shingles")).alias("shingles")).join(texts, "text_key")
@@ -129,11 +134,20 @@ def pairs_between_classes(texts: DataFrame, sketches: DataFrame) -> DataFrame:
     entries = stored(entries, "unsettled-shingles")
     counted = entries.join(entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")), "shingle")
     place = F.row_number().over(Window.partitionBy("text_key").orderBy("texts", "shingle"))
-    rarest = counted.withColumn("place", place).filter(F.col("place") <= F.col("n") - F.ceil(SIMILARITY * F.col("n")) + 1)
-    rarest = stored(rarest.filter("texts > 1").select("text_key", "component", "n", "shingle"), "rarest-shingles")
-    a, b = rarest.alias("a"), rarest.alias("b")
-    apart = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") < F.col("b.component"))
-    met = a.join(b, apart & _alike_in_size("a.n", "b.n"))
+    left = F.col("n") - F.col("place") + 1  # shingles from this place on
+    rarest = counted.withColumn("place", place).filter(left >= SIMILARITY * F.col("n") - ROUNDING)
+    rarest = rarest.filter("texts > 1").select("text_key", "component", "n", "shingle", left.alias("left"))
+    rarest = stored(rarest, "rarest-shingles")
+    # Two sets of sizes n and m at the similarity share SHARED * (n + m) shingles, so the smaller one needs fewer entries.
+    small, large = rarest.filter(F.col("left") >= 2 * SHARED * F.col("n") - ROUNDING).alias("a"), rarest.alias("b")
+    met = small.join(
+        large,
+        (F.col("a.shingle") == F.col("b.shingle"))
+        & (F.col("a.component") != F.col("b.component"))
+        & (F.struct("a.n", "a.text_key") < F.struct("b.n", "b.text_key"))
+        & _alike_in_size("a.n", "b.n")
+        & (F.least("a.left", "b.left") >= SHARED * (F.col("a.n") + F.col("b.n")) - ROUNDING),
+    )
     return met.select(F.col("a.text_key").alias("a"), F.col("b.text_key").alias("b")).distinct()
 
 

@@ -119,11 +119,11 @@ class PieceTransducer:
             back.append(origin)
         ids: list[int] = []
         end = len(word)
-        while end:
+        while end:  # from the last piece to the first
             piece, begin = last[end], back[end]
-            ids[:0] = [self.bytes[b] for b in word[begin:end].encode()] if piece == start else [piece]
+            ids += [self.bytes[b] for b in reversed(word[begin:end].encode())] if piece == start else [piece]
             end = begin
-        return ids
+        return ids[::-1]
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a whole text, without begin or end tokens; none for an empty text."""

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macropanel.llm.frames import count_of, documents, stored, text_of, words_of
+from macropanel.operators.lookup import bounded_broadcast
 from macropanel.sources.tables import read_table
 
 SYMBOLS = "#*$%&|<>"
@@ -172,6 +173,8 @@ def choose_cutoffs(
 def apply_rules(measured: DataFrame, cutoffs: DataFrame, stratum: str) -> DataFrame:
     """Adds ``base_failed``, ``failed_rules`` and ``kept`` to measured documents."""
     limits = cutoffs.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("_cutoffs"))
+    # A row per stratum with cutoffs: far smaller than the documents, which stay where they are.
+    limits = bounded_broadcast(stored(limits, "cutoffs"))
     joined = measured.join(limits, measured[stratum].eqNullSafe(limits["stratum"]), "left")
     fails = [F.when(F.col(rule) > F.col("_cutoffs")[rule], F.lit(rule)) for rule in RULES]
     return (
