@@ -219,7 +219,9 @@ def leading_forecast_backtest(spark: SparkSession, data_dir: str, min_pairs: int
     )
     schema = """as_of string, subject string, location string, time string, last_value double, forecast double,
                 actual double, error double, naive_error double"""
-    return values.groupBy("location").applyInPandas(
+    # A country's series are independent, so one with many lines is spread over several groups.
+    part_of_country = F.pmod(F.xxhash64("subject"), F.lit(8))
+    return values.groupBy("location", part_of_country).applyInPandas(
         lambda part: replay_forecasts(part, releases, min_pairs), schema
     )
 
