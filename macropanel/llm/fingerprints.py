@@ -1,4 +1,4 @@
-"""Document fingerprints: threshold-scaled sketches of word shingles.
+"""Document fingerprints: threshold-scaled sketches of byte shingles.
 
 A sketch keeps every shingle hash below a fixed share of the hash range, so
 its size follows the document's, two sketches are comparable at any pair of
@@ -6,88 +6,85 @@ lengths, and the sketch of joined documents is the union of theirs.  The
 smallest hash is always kept as well, so that a short text has a sketch; a
 union drops it again unless it is still the smallest or below the threshold.
 
-A sketch of few hashes says little about how much two texts share.  Texts at
-hand are then compared by all their shingles.
+Likeness is computed from sketches alone.  A text has a shingle for nearly
+every byte, so one of a dozen words already has some hashes below the
+threshold and is found whole within a longer one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from macropanel.llm.frames import documents, text_of, words_of
+from macropanel.llm.frames import documents, text_of
 
-SHINGLE_WORDS = 5
+# About the length of five short words.
+SHINGLE_BYTES = 24
 # One hash in eight is kept.
 KEPT_BELOW = -(2**63) + 2**61
-# Smaller sketches are too few hashes for an estimate; with this many its standard error is at most 1/16.
-ENOUGH_HASHES = 64
+# Shingles hashed at once, which bounds the memory that a long text takes.
+SPAN = 4_096
 # Neighbouring ids are brought together in groups of so many.
 ID_GROUP = 512
 # So many keys are ordered in one task.
 ORDERED_AT_ONCE = 100_000
 
 
-def shingle_hashes(words: Column) -> Column:
-    """Hashes of every five consecutive words, in order.
+def _with(value: Column, result: Callable[[Column], Column]) -> Column:
+    """``result(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), result), 0)
 
-    One to four words are one shingle; no words have none.
-    """
-    windows = F.transform(
-        F.sequence(F.lit(0), F.size(words) - SHINGLE_WORDS),
-        lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(SHINGLE_WORDS)]),
-    )
-    return (
-        F.when(F.size(words) >= SHINGLE_WORDS, windows)
-        .when(F.size(words) > 0, F.array(F.xxhash64(words)))
-        .otherwise(F.array().cast("array<bigint>"))
-    )
 
+def _kept(hashes: Column) -> Column:
+    """The hashes below the threshold, and the smallest in any case."""
+    smallest = F.array_compact(F.array(F.array_min(hashes)))
+    return F.array_distinct(F.concat(F.filter(hashes, lambda h: h < KEPT_BELOW), smallest))
 
-def with_sketch(df: DataFrame, text: str, sketch: str) -> DataFrame:
-    """Adds the sketch of the text column ``text``: a sorted array of distinct hashes.
 
-    A text of one to four words has one shingle of all its words; a text
-    without words, or null, has an empty sketch.
+def sketch_of(text: Column) -> Column:
+    """The sketch of a text: a sorted array of distinct hashes.
+
+    Shingles are all runs of ``SHINGLE_BYTES`` bytes.  A shorter text is one
+    shingle; an empty or null text has an empty sketch.
     """
-    hashes = F.col("_hashes")
-    kept = F.concat(F.filter(hashes, lambda h: h < KEPT_BELOW), F.array_compact(F.array(F.array_min(hashes))))
-    return (
-        df.withColumn("_words", words_of(text_of(text)))
-        .withColumn("_hashes", shingle_hashes(F.col("_words")))
-        .withColumn(sketch, F.sort_array(F.array_distinct(kept)))
-        .drop("_words", "_hashes")
-    )
+
+    def span_hashes(data: Column, first: Column) -> Column:
+        """Kept hashes of the shingles that begin in the span at ``first``."""
+        last = F.greatest(F.octet_length(data) - SHINGLE_BYTES + 1, F.lit(1))
+        size = F.least(last - first + 1, F.lit(SPAN))
+        return _with(
+            F.substring(data, first, F.lit(SPAN + SHINGLE_BYTES - 1)),
+            lambda part: _with(
+                F.transform(F.sequence(F.lit(1), size), lambda i: F.xxhash64(F.substring(part, i, F.lit(SHINGLE_BYTES)))), _kept
+            ),
+        )
+
+    def spans(data: Column) -> Column:
+        last = F.greatest(F.octet_length(data) - SHINGLE_BYTES + 1, F.lit(1))
+        return F.flatten(F.transform(F.sequence(F.lit(1), last, F.lit(SPAN)), lambda first: span_hashes(data, first)))
+
+    whole = _with(text.cast("binary"), lambda data: _with(spans(data), _kept))
+    return F.when(F.length(text) > 0, F.sort_array(whole)).otherwise(F.array().cast("array<bigint>"))
+
+
+def with_sketch(df: DataFrame, text: str, sketch: str) -> DataFrame:
+    """Adds the sketch of the text column ``text``."""
+    return df.withColumn(sketch, sketch_of(text_of(text)))
 
 
 def containment(a: str, b: str) -> Column:
-    """Share of the smaller set of hashes that the other has too, 0 to 1.
+    """Estimated share of the smaller document's shingles that the other has too, 0 to 1.
 
-    Of two sketches it estimates the share of the smaller document's shingles.
-    Two texts without words are alike (1), one of them and a text with words
-    are not (0).
+    It needs only the two sketches.  Two empty texts are alike (1), an empty
+    one and a text with content are not (0).
     """
     smaller = F.least(F.size(a), F.size(b))
     both = F.size(F.array_intersect(a, b))
     return F.when(smaller > 0, both / smaller).otherwise((F.size(a) == F.size(b)).cast("double"))
 
 
-def with_containment(df: DataFrame, name: str, first: tuple[str, str], second: tuple[str, str]) -> DataFrame:
-    """Adds ``name``, the containment of two texts, each given as its columns ``(text, sketch)``.
-
-    It is estimated from the sketches where both have ``ENOUGH_HASHES``, and
-    counted over all shingles of both texts elsewhere.
-    """
-    few = F.least(F.size(first[1]), F.size(second[1])) < ENOUGH_HASHES
-    # Each step has a column of its own, so that no text is split once per use of its words.
-    for k, (text, _) in enumerate((first, second)):
-        df = df.withColumn(f"_words{k}", F.when(few, words_of(text_of(text))))
-    for k in range(2):
-        df = df.withColumn(f"_all{k}", F.when(few, F.array_distinct(shingle_hashes(F.col(f"_words{k}")))))
-    share = F.when(few, containment("_all0", "_all1")).otherwise(containment(first[1], second[1]))
-    return df.withColumn(name, share).drop("_words0", "_words1", "_all0", "_all1")
-
-
 def as_text(sketch: str) -> Column:
     """The sketch as one string of 16 hexadecimal digits per hash."""
     return F.array_join(F.transform(sketch, lambda h: F.lpad(F.lower(F.hex(h)), 16, "0")), "")
@@ -154,14 +151,12 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         F.substring("text", F.lit(1), F.col("n_chars").cast("int") - cut), F.substring("next_text", F.lit(1), cut)
     )
     rows = with_sketch(rows.withColumn("edited", edited), "edited", "edited_sketch")
-    rows = with_containment(rows, "near_edited", ("text", "sketch"), ("edited", "edited_sketch"))
-    rows = with_containment(rows, "near_next", ("text", "sketch"), ("next_text", "next_sketch"))
     return rows.select(
         "doc_id",
         "n_chars",
         F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
         as_text("sketch").alias("fingerprint"),
         as_text("edited_sketch").alias("edited_fingerprint"),
-        "near_edited",
-        "near_next",
+        containment("sketch", "edited_sketch").alias("near_edited"),
+        containment("sketch", "next_sketch").alias("near_next"),
     )

@@ -193,6 +193,36 @@ def test_short_texts_are_found_whole_in_longer_ones(spark, tmp_path):
     assert all(got[2 * k + 1].near_edited > 0 for k in range(40))
 
 
+def test_fingerprints_equal_those_by_hand(spark, tmp_path):
+    # Made up for this test: texts around the length of a shingle and of a span of shingles.
+    sizes = [0, 1, 23, 24, 25, 60, 4_118, 4_119, 4_120, 4_121, 9_000]
+    texts = ["".join(chr(97 + (i * i + i // 7 * k) % 26) for i in range(n)) for k, n in enumerate(sizes)] + [None, "é日本🎉" * 9]
+    rows = list(enumerate(texts))
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+
+    shingles = {}
+    for k, text in rows:
+        data, n = (text or "").encode(), fingerprints.SHINGLE_BYTES
+        shingles[k] = {data[i : i + n] for i in range(max(len(data) - n, 0) + 1)} if data else set()
+    table = spark.createDataFrame([(x,) for x in set().union(*shingles.values())], "x binary")
+    hashes = {bytes(r.x): r.h for r in table.select("x", F.xxhash64("x").alias("h")).collect()}
+    expected = {}
+    for k, parts in shingles.items():
+        values = {hashes[x] for x in parts}
+        expected[k] = {h for h in values if h < fingerprints.KEPT_BELOW} | ({min(values)} if values else set())
+
+    def sketch(fingerprint):
+        return {fingerprint[i : i + 16] for i in range(0, len(fingerprint), 16)}
+
+    got = {r.doc_id: r for r in fingerprints.document_fingerprints(spark, str(tmp_path)).collect()}
+    for k, r in got.items():
+        own, after, edited = (sketch(x) for x in (r.fingerprint, got[(k - 1) % len(rows)].fingerprint, r.edited_fingerprint))
+        assert own == {f"{h % 2**64:016x}" for h in expected[k]}
+        for near, other in ((r.near_next, after), (r.near_edited, edited)):
+            smaller = min(len(own), len(other))
+            assert near == (len(own & other) / smaller if smaller else len(own) == len(other))
+
+
 def test_language_model_base_score_and_gain(spark):
     rows = [(k, " ".join(["the cat sat", "le chat dort"][k % 2] for _ in range(20)), k >= 40) for k in range(50)]
     rows += [(50, None, True), (51, "", False)]
