@@ -8,13 +8,18 @@ likelihood of a text follows from the scaled forward recursion over its
 classes times the chance of each word in its class; it is exact.
 
 The corpus is kept once as numbered words, in blocks of texts with a
-vocabulary each.  Word counts of the blocks are summed by ranges of the word
-hash and go back to the blocks that asked.
+vocabulary each.  Counts of the blocks' words are summed over the corpus and
+joined back to the blocks.
+
+Long texts are cut into runs.  How a run carries the states' chances from its
+beginning to its end is a small matrix, so all runs of a text are worked on
+side by side, and no text needs more memory or time than its share of words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -29,14 +34,14 @@ from macropanel.llm.words import LOWER, find_words, mix, slices, text_bytes
 CLASS_BITS = 10
 CLASSES = 1 << CLASS_BITS
 STATES = 8
-# Each round of training reads another share of the training texts, all together every one.
+# Each round of training reads all training texts.
 ROUNDS = 6
 SMOOTHING = 0.1
 # The token that ends a text is a class of its own.
 END = np.uint64((CLASSES - 1) << (64 - CLASS_BITS))
 BLOCK_BYTES = 8 << 20
-# Word counts summed in one task.
-GROUP_WORDS = 1_000_000
+# Tokens of a run, the part of a text that is worked on in one go.
+RUN_TOKENS = 1_024
 CHUNK_TOKENS = 300_000
 
 
@@ -82,59 +87,20 @@ def number_words(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(number, kinds)
 
 
-def _buckets(words: np.ndarray, n: int) -> np.ndarray:
-    return (mix(words.view(np.uint64)) % np.uint64(n)).astype(np.int64)
-
-
-def corpus_counts(blocks: DataFrame) -> tuple[DataFrame, int]:
-    """Training counts of every block's words over the whole corpus.
+def corpus_counts(blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Training counts over the whole corpus.
 
-    Returns rows ``block, bucket, totals`` and the number of buckets.  The
-    words of a block are dealt into buckets by hash; a bucket has at most one
-    entry per block and word, so frequent words are no heavier than others.
-    Rows with a null ``block`` hold the classes' sums: distinct words first,
-    then tokens.
+    Returns ``in_block, word, total`` for every word of every block, and one row
+    ``class, distinct, used`` for each class with its distinct words and its
+    tokens.  A word has at most one row per block, so frequent words are no
+    heavier than others.
     """
-    entries = blocks.agg(F.sum(F.size("words"))).first()[0] or 0
-    n = max(1, -(-entries // GROUP_WORDS))
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(batch.num_rows):
-                words, counts = (batch.column(c)[k].values.to_numpy() for c in ("words", "counts"))
-                bucket = _buckets(words, n)
-                order = np.argsort(bucket, kind="stable")
-                ends = np.searchsorted(bucket[order], np.arange(n + 1)).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.arange(n)),
-                        pa.array(np.full(n, batch.column("block")[k].as_py())),
-                        pa.ListArray.from_arrays(ends, pa.array(words[order])),
-                        pa.ListArray.from_arrays(ends, pa.array(counts[order])),
-                    ],
-                    ["bucket", "block", "words", "counts"],
-                )
-
-    def add(table: pa.Table) -> pa.Table:
-        words, counts = (table.column(c).combine_chunks() for c in ("words", "counts"))
-        distinct, at = np.unique(words.flatten().to_numpy(), return_inverse=True)
-        totals = np.bincount(at, counts.flatten().to_numpy(), len(distinct)).astype(np.int64)
-        group = (distinct.view(np.uint64) >> np.uint64(64 - CLASS_BITS)).astype(np.int64)
-        sums = np.concatenate([np.bincount(group, totals > 0, CLASSES), np.bincount(group, totals, CLASSES)]).astype(np.int64)
-        ends = np.append(0, np.cumsum(words.value_lengths().to_numpy()))
-        bucket = table.column("bucket")[0].as_py()
-        return pa.table(
-            {
-                "block": pa.array([*table.column("block").to_pylist(), None], pa.int64()),
-                "bucket": pa.array([bucket] * (table.num_rows + 1), pa.int64()),
-                "totals": pa.ListArray.from_arrays(
-                    pa.array(np.append(ends, ends[-1] + len(sums)), pa.int32()), pa.array(np.concatenate([totals[at], sums]))
-                ),
-            }
-        )
-
-    dealt = blocks.select("block", "words", "counts").mapInArrow(deal, "bucket long, block long, words array<long>, counts array<int>")
-    return dealt.groupBy("bucket").applyInArrow(add, "block long, bucket long, totals array<long>"), n
+    entries = blocks.select("block", F.inline(F.arrays_zip(F.col("words").alias("word"), F.col("counts").alias("n"))))
+    totals = stored(entries.groupBy("word").agg(F.sum("n").alias("total")), "word-counts")
+    classes = totals.groupBy(F.shiftrightunsigned("word", 64 - CLASS_BITS).alias("class")).agg(
+        F.count_if(F.col("total") > 0).alias("distinct"), F.sum("total").alias("used")
+    )
+    return entries.select(F.col("block").alias("in_block"), "word").join(totals, "word"), classes
 
 
 class States:
@@ -160,53 +126,121 @@ class States:
             _shares(emit.reshape(STATES, CLASSES) + SMOOTHING * CLASSES * shares),
         )
 
-    def chunks(self, sizes: np.ndarray) -> Iterator[np.ndarray]:
-        """Documents of like length together, the longest first, in chunks of bounded size."""
-        order = np.argsort(-sizes, kind="stable")
-        ends = np.cumsum(sizes[order])
-        first = 0
-        while first < len(order):
-            last = max(first + 1, int(np.searchsorted(ends, ends[first] - sizes[order[first]] + CHUNK_TOKENS)))
-            yield order[first:last]
-            first = last
+    def runs(self, classes: np.ndarray, sizes: np.ndarray) -> Runs:
+        """All texts, one after another in ``classes``, as runs whose ends are known.
 
-    def forward(self, classes: np.ndarray, begins: np.ndarray, sizes: np.ndarray, keep: bool = False):
-        """log10 likelihood of each text; with ``keep`` also the scaled forward chances.
-
-        ``sizes`` falls, so the texts still running at a position come first.
+        A run of a long text begins with the chances that the runs before
+        leave (``enter``) and ends with those of the runs after (``ahead``).
+        """
+        n_runs = -(-sizes // RUN_TOKENS)
+        text = np.repeat(np.arange(len(sizes)), n_runs)
+        part = np.arange(len(text)) - np.repeat(np.cumsum(n_runs) - n_runs, n_runs)
+        begins = np.repeat(np.cumsum(sizes) - sizes, n_runs) + part * RUN_TOKENS
+        lengths = np.minimum(RUN_TOKENS, np.repeat(sizes, n_runs) - part * RUN_TOKENS)
+        runs = Runs(text, begins, lengths, part == 0, np.tile(self.start, (len(text), 1)), np.zeros((len(text), STATES)))
+        long = np.flatnonzero(n_runs[text] > 1)
+        if not len(long):
+            return runs
+        carry = np.empty((len(text), STATES, STATES))
+        for some in runs.chunks(long, STATES):
+            carry[some] = self.carry(classes, runs.begins[some], runs.lengths[some])
+        for r in long[part[long] > 0]:
+            left = runs.enter[r - 1] @ carry[r - 1]
+            runs.enter[r] = left / left.sum()
+        for r in long[part[long] > 0][::-1]:
+            last = r + 1 == len(text) or part[r + 1] == 0
+            right = carry[r] @ (np.ones(STATES) if last else runs.ahead[r])
+            runs.ahead[r - 1] = right / right.sum()
+        return runs
+
+    def carry(self, classes: np.ndarray, begins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """For each run, a matrix from the chances before its first token to those after its last, up to a factor.
+
+        ``lengths`` falls, so the runs still going at a position come first.
         """
-        emit, result, alphas, scales = self.emit.T, np.zeros(len(sizes)), [], []
-        running = np.searchsorted(-sizes, -np.arange(sizes[0]), "left")
-        alpha = np.broadcast_to(self.start, (len(sizes), STATES))
-        for t, n in enumerate(running):
+        emit = self.emit.T
+        result = np.tile(np.eye(STATES), (len(lengths), 1, 1))
+        for t, n in enumerate(_going(lengths)):
+            step = result[:n] * emit[classes[begins[:n] + t]][:, None, :]
+            result[:n] = (step.reshape(-1, STATES) @ self.move).reshape(-1, STATES, STATES)
+            if t % 16 == 0:  # often enough to stay far from the smallest numbers
+                result[:n] /= result[:n].max(axis=(1, 2), keepdims=True)
+        return result / result.max(axis=(1, 2), keepdims=True)
+
+    def likelihoods(self, classes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """log10 likelihood of each text's classes, by the scaled forward recursion."""
+        runs, result = self.runs(classes, sizes), np.zeros(len(sizes))
+        for some in runs.chunks():
+            _, scales = self.forward(classes, runs, some)
+            total = np.zeros(len(some))
+            for scale in scales:
+                total[: len(scale)] += np.log10(scale)
+            result += np.bincount(runs.text[some], total, len(sizes))
+        return result
+
+    def forward(self, classes: np.ndarray, runs: Runs, some: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Chances of the states after each position of the runs ``some``, and the factors that scale them."""
+        emit, ones, begins = self.emit.T, np.ones(STATES), runs.begins[some]
+        alpha, alphas, scales = runs.enter[some], [], []
+        for t, n in enumerate(_going(runs.lengths[some])):
             alpha = (alpha if t == 0 else alpha[:n] @ self.move) * emit[classes[begins[:n] + t]]
-            scale = alpha.sum(axis=1)
-            alpha = alpha / scale[:, None]
-            result[:n] += np.log10(scale)
-            if keep:
-                alphas.append(alpha)
-                scales.append(scale)
-        return (result, alphas, scales) if keep else result
-
-    def expected_counts(self, classes: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+            scale = alpha @ ones
+            alpha /= scale[:, None]
+            alphas.append(alpha)
+            scales.append(scale)
+        return alphas, scales
+
+    def expected_counts(self, classes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Expected starts, moves and emissions over the texts, by the backward recursion."""
-        _, alphas, scales = self.forward(classes, begins, sizes, keep=True)
-        emit, move, seen, weights = self.emit.T, np.zeros((STATES, STATES)), [], []
-        beta = np.zeros((0, STATES))
-        for t in range(len(alphas) - 1, -1, -1):
-            alpha, n = alphas[t], len(alphas[t])
-            later = np.ones((n, STATES))
-            if len(beta):
-                m = len(beta)
-                ahead = beta * emit[classes[begins[:m] + t + 1]] / scales[t + 1][:, None]
-                move += alpha[:m].T @ ahead
-                later[:m] = ahead @ self.move.T
-            beta = later
-            seen.append(classes[begins[:n] + t])
-            weights.append(alpha * beta)
-        at, weight = np.concatenate(seen), np.concatenate(weights)
-        emitted = [np.bincount(at, weight[:, k], CLASSES) for k in range(STATES)]
-        return np.concatenate([weights[-1].sum(axis=0), (move * self.move).ravel(), *emitted])
+        runs, emit = self.runs(classes, sizes), self.emit.T
+        start, move, emitted = np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros((STATES, CLASSES))
+        for some in runs.chunks():
+            alphas, scales = self.forward(classes, runs, some)
+            begins, going = runs.begins[some], [len(a) for a in alphas] + [0]
+            seen, weights = [], []
+            for t in range(len(alphas) - 1, -1, -1):
+                # The runs that end here come last; what follows them is in `ahead`, nothing after a text's end.
+                alpha, m, n = alphas[t], going[t + 1], going[t]
+                ahead = beta * emit[seen[-1]] / scales[t + 1][:, None] if m else np.zeros((0, STATES))
+                if m < n:
+                    after = runs.ahead[some[m:n]]
+                    goes_on = after.any(axis=1)
+                    after /= np.where(goes_on, ((alpha[m:] @ self.move) * after).sum(axis=1), 1)[:, None]
+                    ahead = np.concatenate([ahead, after])
+                move += alpha.T @ ahead
+                beta = ahead @ self.move.T
+                if m < n:
+                    beta[m:][~goes_on] = 1
+                seen.append(classes[begins[:n] + t])
+                weights.append(alpha * beta)
+            start += weights[-1][runs.first[some]].sum(axis=0)
+            at, weight = np.concatenate(seen), np.concatenate(weights)
+            emitted += [np.bincount(at, weight[:, k], CLASSES) for k in range(STATES)]
+        return np.concatenate([start, (move * self.move).ravel(), emitted.ravel()])
+
+
+@dataclass
+class Runs:
+    """Runs of texts: their text, first token, length, and the chances at both ends."""
+
+    text: np.ndarray
+    begins: np.ndarray
+    lengths: np.ndarray
+    first: np.ndarray
+    enter: np.ndarray
+    ahead: np.ndarray
+
+    def chunks(self, some: np.ndarray | None = None, weight: int = 1) -> Iterator[np.ndarray]:
+        """Runs of like length together, the longest first, with about ``CHUNK_TOKENS / weight`` tokens each time."""
+        some = np.arange(len(self.lengths)) if some is None else some
+        order = some[np.argsort(-self.lengths[some], kind="stable")]
+        chunk = np.cumsum(self.lengths[order]) * weight // CHUNK_TOKENS
+        yield from np.split(order, np.flatnonzero(np.diff(chunk)) + 1) if len(order) else ()
+
+
+def _going(lengths: np.ndarray) -> np.ndarray:
+    """How many runs, sorted by falling length, have a token at each position."""
+    return np.searchsorted(-lengths, -np.arange(lengths[0]), "left")
 
 
 def _shares(x: np.ndarray) -> np.ndarray:
@@ -218,38 +252,31 @@ def _classes(words: np.ndarray, tokens: np.ndarray) -> np.ndarray:
 
 
 def train(blocks: DataFrame, shares: np.ndarray) -> States:
-    """Baum-Welch in rounds, each over another share of the training texts.
+    """Baum-Welch in rounds, each over all training texts.
 
-    New expected counts replace a falling part of the earlier ones (stepwise
-    expectation maximisation).  Only sums of fixed size reach the driver.
+    Only sums of fixed size reach the driver.
     """
     states = States.first(shares)
-    mean: np.ndarray | None = None
-    for turn in range(ROUNDS):
+    for _ in range(ROUNDS):
 
-        def expect(batches: Iterator[pa.RecordBatch], states=states, turn=turn) -> Iterator[pa.RecordBatch]:
+        def expect(batches: Iterator[pa.RecordBatch], states=states) -> Iterator[pa.RecordBatch]:
             total = np.zeros(STATES + STATES**2 + STATES * CLASSES)
             for batch in batches:
                 for k in range(batch.num_rows):
                     sizes, tokens, words, held_out = (
                         batch.column(c)[k].values.to_numpy(zero_copy_only=False) for c in ("sizes", "tokens", "words", "held_out")
                     )
-                    begins, classes = np.cumsum(sizes) - sizes, _classes(words, tokens)
-                    own = np.flatnonzero(~held_out)[turn::ROUNDS]
-                    for some in states.chunks(sizes[own]):
-                        total += states.expected_counts(classes, begins[own[some]], sizes[own[some]])
+                    used = tokens[np.repeat(~held_out, sizes)]
+                    if len(used):
+                        total += states.expected_counts(_classes(words, used), sizes[~held_out])
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["place", "value"])
 
         sums = blocks.select("sizes", "tokens", "words", "held_out").mapInArrow(expect, "place long, value double")
         rows = sums.groupBy("place").agg(F.sum("value").alias("value")).collect()
-        if not sum(r["value"] for r in rows):
-            continue
         counts = np.zeros(STATES + STATES**2 + STATES * CLASSES)
         for r in rows:
             counts[r["place"]] = r["value"]
-        part = (turn + 1) ** -0.7
-        mean = counts if mean is None else (1 - part) * mean + part * counts
-        states = States.from_counts(mean, shares)
+        states = States.from_counts(counts, shares)
     return states
 
 
@@ -264,13 +291,10 @@ def score_texts(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select("doc_id", "held_out", text_of().alias("text"))
     blocks = stored(number_words(rows), "numbered-words")
-    totals, n = corpus_counts(blocks)
-    totals = stored(totals, "word-counts")
-    sums = totals.filter("block IS NULL").select(F.posexplode("totals")).groupBy("pos").agg(F.sum("col").alias("n"))
-    table = np.zeros(2 * CLASSES)
-    for r in sums.collect():
-        table[r["pos"]] = r["n"]
-    distinct, used = table[:CLASSES], table[CLASSES:]
+    totals, classes = corpus_counts(blocks)
+    distinct, used = np.zeros(CLASSES), np.zeros(CLASSES)
+    for r in classes.collect():
+        distinct[r["class"]], used[r["class"]] = r["distinct"], r["used"]
     train_tokens = int(used.sum())
     states = train(blocks, _shares(used + SMOOTHING))
     class_weight = np.log10(used + SMOOTHING * (distinct + 1))
@@ -279,16 +303,12 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     def score(block: pa.Table, counts: pa.Table) -> pa.Table:
         sizes, tokens, words = (block.column(c)[0].values.to_numpy() for c in ("sizes", "tokens", "words"))
-        order = np.argsort(_buckets(words, n), kind="stable")
         total = np.empty(len(words))
-        parts = counts.sort_by("bucket").column("totals").combine_chunks()
-        total[order] = parts.flatten().to_numpy()
+        total[np.argsort(words)] = counts.sort_by("word").column("total").to_numpy()
         begins, classes = np.cumsum(sizes) - sizes, _classes(words, tokens)
         count = total[tokens]
         known, seen = np.log10(count + SMOOTHING), count > 0
-        chance = np.zeros(len(sizes))
-        for some in states.chunks(sizes):
-            chance[some] = states.forward(classes, begins[some], sizes[some])
+        chance = states.likelihoods(classes, sizes)
         return pa.table(
             {
                 "doc_id": block.column("doc_ids")[0].values,
@@ -302,7 +322,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
         )
 
     asked = blocks.select("block", "doc_ids", "held_out", "sizes", "tokens", "words").groupBy("block")
-    return asked.cogroup(totals.filter("block IS NOT NULL").groupBy("block")).applyInArrow(
+    return asked.cogroup(totals.groupBy("in_block")).applyInArrow(
         score,
         f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
     )

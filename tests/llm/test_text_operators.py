@@ -264,3 +264,33 @@ def test_mixing_of_odd_rows(docs):
     packed = docs.select(F.struct("*").alias("row"), "text", "lang")
     got = mixing.mix_domains(packed, "lang", {"en": 0.5, "de": 0.5}, ["row"], lowest=1.0)
     assert got.filter("copies >= 1").count() == docs.count()
+
+
+def test_likelihoods_and_expected_counts_equal_a_plain_recursion():
+    # Made up for this test: class numbers of short texts and of texts cut into several runs.
+    sizes = np.array([1, 5, markov_model.RUN_TOKENS, markov_model.RUN_TOKENS + 1, 3 * markov_model.RUN_TOKENS + 7, 1, 2])
+    classes = np.random.default_rng(1).integers(0, markov_model.CLASSES, sizes.sum())
+    states = markov_model.States.first(np.full(markov_model.CLASSES, 1 / markov_model.CLASSES))
+    n, likelihoods = markov_model.STATES, []
+    starts, moves, emissions = np.zeros(n), np.zeros((n, n)), np.zeros((n, markov_model.CLASSES))
+    for text in np.split(classes, np.cumsum(sizes)[:-1]):
+        before, alphas, total = states.start, [], 0.0
+        for word in text:
+            alpha = before * states.emit[:, word]
+            total += np.log10(alpha.sum())
+            alphas.append(alpha / alpha.sum())
+            before = alphas[-1] @ states.move
+        likelihoods.append(total)
+        beta = np.ones(n)
+        for t in range(len(text) - 1, -1, -1):
+            here = alphas[t] * beta / (alphas[t] @ beta)
+            emissions[:, text[t]] += here
+            if t:
+                both = np.outer(alphas[t - 1], states.emit[:, text[t]] * beta) * states.move
+                moves += both / both.sum()
+                beta = states.move @ (states.emit[:, text[t]] * beta)
+                beta /= beta.sum()
+        starts += here
+    assert states.likelihoods(classes, sizes) == pytest.approx(np.array(likelihoods))
+    expected = np.concatenate([starts, moves.ravel(), emissions.ravel()])
+    assert states.expected_counts(classes, sizes) == pytest.approx(expected)
