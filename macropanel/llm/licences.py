@@ -1,9 +1,11 @@
 """Finding licence notices in documents with an index of rare words.
 
-Each known notice is looked up by the word of its key phrases that is rarest
-in the corpus.  A notice cannot stand in a text without this word, whatever
-else the text holds.  Each hit says where the notice would begin, and the
-place is accepted when its key phrases stand there word by word.
+Each known notice is looked up by the words of its key phrases that are rarest
+in the corpus.  A notice cannot stand in a text without them, whatever else
+the text holds.  Each place of such a word says where the notice would begin;
+places on which all its rare words agree, give or take a few words, are
+accepted when the key phrases stand there too.  Words that only mark a line as
+a comment do not interrupt a phrase.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from macropanel.executor_code import ship_by_value
 from macropanel.llm.frames import documents, text_of
-from macropanel.llm.words import ALPHANUMERIC, find_words, slices
+from macropanel.llm.words import ALPHANUMERIC, find_words, slices, text_bytes
 
 # Short phrases that name a licence wherever they stand.
 PHRASES = {
@@ -41,6 +43,17 @@ NOTICES: tuple[tuple[str, str, tuple[str, ...]], ...] = (
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
         ("gnu general public license", "either version 3 of the license"),
     ),
+    (
+        "gpl-2.0-only",
+        "under the terms of the GNU General Public License version 2 as published by the Free Software Foundation",
+        ("gnu general public license version 2 as published by",),
+    ),
+    ("gpl-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991", ("gnu general public license version 2 june 1991",)),
+    ("gpl-2.0-only", "SPDX-License-Identifier: GPL-2.0-only", ("spdx license identifier gpl 2 0 only",)),
+    ("gpl-2.0-or-later", "SPDX-License-Identifier: GPL-2.0-or-later", ("spdx license identifier gpl 2 0 or later",)),
+    ("gpl-3.0-or-later", "SPDX-License-Identifier: GPL-3.0-or-later", ("spdx license identifier gpl 3 0 or later",)),
+    ("apache-2.0", "SPDX-License-Identifier: Apache-2.0", ("spdx license identifier apache 2 0",)),
+    ("mit", "SPDX-License-Identifier: MIT", ("spdx license identifier mit",)),
     ("lgpl", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation", ("gnu lesser general public license",)),
     ("agpl", "under the terms of the GNU Affero General Public License as published by the Free Software Foundation", ("gnu affero general public license",)),
     ("apache-2.0", "Licensed under the Apache License, Version 2.0", ("apache license version 2 0",)),
@@ -61,6 +74,23 @@ NOTICES: tuple[tuple[str, str, tuple[str, ...]], ...] = (
         ("permission to use copy modify", "with or without fee is hereby granted"),
     ),
     ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", ("mozilla public license v 2 0",)),
+    ("mpl-2.0", "Mozilla Public License Version 2.0", ("mozilla public license version 2 0",)),
+    (
+        "bsd-3-clause",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
+        ("neither the name of", "contributors may be used to endorse or promote products"),
+    ),
+    (
+        "zlib",
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software",
+        ("provided as is without any express or implied warranty", "in no event will the authors be held liable"),
+    ),
+    ("bsl-1.0", "Boost Software License - Version 1.0", ("boost software license version 1 0",)),
+    ("epl-2.0", "Eclipse Public License - v 2.0", ("eclipse public license v 2 0",)),
+    ("cc0-1.0", "CC0 1.0 Universal", ("cc0 1 0 universal",)),
+    ("cc-by-4.0", "Creative Commons Attribution 4.0 International", ("creative commons attribution 4 0 international",)),
+    ("cc-by-sa-4.0", "Creative Commons Attribution-ShareAlike 4.0 International", ("creative commons attribution sharealike 4 0 international",)),
+    ("cc-by-nc-4.0", "Creative Commons Attribution-NonCommercial 4.0 International", ("creative commons attribution noncommercial 4 0 international",)),
     ("unlicense", "This is free and unencumbered software released into the public domain", ("free and unencumbered software",)),
     ("cc-by-4.0", "Licensed under CC BY 4.0", ("cc by 4 0",)),
     ("cc-by-sa-4.0", "Licensed under CC BY-SA 4.0", ("cc by sa 4 0",)),
@@ -68,6 +98,11 @@ NOTICES: tuple[tuple[str, str, tuple[str, ...]], ...] = (
     ("cc-by-nd-4.0", "Licensed under CC BY-ND 4.0", ("cc by nd 4 0",)),
 )
 
+# A notice is looked up by so many of its rarest words.
+RARE_WORDS = 3
+# Words by which the parts of a notice may stand nearer or farther than in its known wording.
+SLACK = 8
+
 
 def _words(text: str) -> list[str]:
     return re.findall("[0-9a-z]+", text.lower())
@@ -85,8 +120,13 @@ def _standing(words: np.ndarray, starts: np.ndarray, phrase: np.ndarray) -> np.n
     return starts
 
 
+def _agreeing(starts: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Those of ``starts`` with one of the sorted ``others`` within ``SLACK`` words."""
+    return starts[np.searchsorted(others, starts - SLACK) < np.searchsorted(others, starts + SLACK, "right")]
+
+
 class NoticeIndex:
-    """Key phrases of all notices, and the rare word by which each is looked up."""
+    """Key phrases of all notices, and the rare words by which each is looked up."""
 
     def __init__(self, notices=NOTICES, frequencies: dict[int, int] | None = None):
         self.notices = notices
@@ -103,13 +143,14 @@ class NoticeIndex:
                 place = next(i for i in range(len(words)) if words[i : i + len(key)] == key)
                 spans.append((place, _hashes(" ".join(key))))
             self.keys.append(spans)
-        # For each word, the notices looked up by it and its place in them.
-        self.lookup: dict[int, list[tuple[int, int]]] = {}
+        # For the rarest word of each notice, the notice with the places of all its rare words.
+        self.lookup: dict[int, list[tuple[int, list[tuple[int, int]]]]] = {}
         for n, spans in enumerate(self.keys):
-            placed = [(at + k, word) for at, key in spans for k, word in enumerate(np.searchsorted(vocabulary, key).tolist())]
-            place, word = min(placed, key=lambda x: n_texts[x[1]])
-            self.lookup.setdefault(word, []).append((n, place))
-        self.looked_up = np.isin(np.arange(len(vocabulary)), list(self.lookup))
+            places = {word: at + k for at, key in spans for k, word in enumerate(np.searchsorted(vocabulary, key).tolist())}
+            # A word that a phrase repeats does not tell where the notice begins.
+            once = [w for w in places if sum((key == vocabulary[w]).sum() for _, key in spans) == 1]
+            rare = sorted(once, key=lambda w: n_texts[w])[:RARE_WORDS]
+            self.lookup.setdefault(rare[0], []).append((n, [(word, places[word]) for word in rare]))
 
     def members(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions of licence words among ``hashes``, and which words they are."""
@@ -120,18 +161,17 @@ class NoticeIndex:
     def find(self, words: np.ndarray, places: np.ndarray, known: np.ndarray) -> tuple[set[str], float]:
         """Labels of the notices in one text, and the best share of a notice found.
 
-        ``places`` and ``known`` are the text's licence words.  A key phrase
-        that overlaps a gap or another wording of the rest still counts: only
-        the phrase has to match fully.
+        ``places`` and ``known`` are the text's licence words.  The wording
+        around the key phrases may differ; only they have to match fully.
         """
-        asked = self.looked_up[known]
-        hits, hit_words = places[asked], known[asked]
         labels, best = set(), 0.0
-        for word in np.unique(hit_words).tolist():
-            for notice, place in self.lookup[word]:
-                starts = hits[hit_words == word] - place
-                for at, key in self.keys[notice]:
-                    starts = _standing(words, starts + at, key) - at
+        for word in set(known.tolist()) & self.lookup.keys():
+            for notice, rare in self.lookup[word]:
+                starts = places[known == word] - rare[0][1]
+                for other, place in rare[1:]:
+                    starts = _agreeing(starts, places[known == other] - place)
+                for at, key in self.keys[notice] if len(starts) else ():
+                    starts = _agreeing(starts, _standing(words, places[self.vocabulary[known] == key[0]], key) - at)
                 if len(starts):
                     labels.add(self.notices[notice][0])
                     length = self.length[notice]
@@ -175,9 +215,13 @@ def scan_licences(docs: DataFrame) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            bounds, hashes, _, _ = find_words(batch.column("text"), ALPHANUMERIC)
+            bounds, hashes, begins, _ = find_words(batch.column("text"), ALPHANUMERIC)
             all_places, all_known = index.members(hashes)
             cuts = np.searchsorted(all_places, bounds)
+            # Words that begin a line and belong to no notice, as comment marks do.
+            line = np.searchsorted(np.flatnonzero(text_bytes(batch.column("text"))[1] == ord("\n")), begins)
+            marks = np.append(True, line[1:] != line[:-1])[: len(line)]
+            marks[all_places] = False
             out = []
             for row in range(batch.num_rows):
                 words = hashes[bounds[row] : bounds[row + 1]]
@@ -189,7 +233,10 @@ def scan_licences(docs: DataFrame) -> DataFrame:
                     first = _standing(words, places, phrase)
                     starts += first.tolist()
                     base |= {label} if len(first) else set()
-                labels, share = index.find(words, places, known) if len(places) else (set(), 0.0)
+                labels, share = set(), 0.0
+                if len(places):
+                    mark = marks[bounds[row] : bounds[row + 1]]
+                    labels, share = index.find(words[~mark], places - np.cumsum(mark)[places], known)
                 out.append(
                     (
                         len(words),

@@ -162,6 +162,25 @@ def test_licence_notice_with_changed_surroundings(spark):
     assert row.labels == "apache,apache-2.0"
 
 
+def test_notices_in_comments_and_with_other_wording(spark):
+    # Made up for this test: notices as they stand in source files, and wordings that only resemble one.
+    mit = "Permission is hereby granted, free\nof charge, to any person\nobtaining a copy of this software"
+    texts = {
+        "rem " + mit.replace("\n", "\nrem "): "mit",
+        "under the GNU General Public License version 2 as\n * published by the FSF": "gpl,gpl-2.0-only",
+        "Permission is hereby granted, entirely free of charge, to any person obtaining a copy": "",
+        "Permission is hereby granted, free of charge, to you and any other person obtaining a copy": "",
+        "Permission is hereby granted, free of charge, to you and to any person obtaining a copy": "mit",
+        "GNU Lesser General Public License version 3": "lgpl",
+        "licensed under CC BY-SA 4.0": "cc-by,cc-by-sa-4.0",
+        "SPDX-License-Identifier: Apache-2.0": "apache-2.0",
+        f"any person obtaining a copy {BASE} permission is hereby granted free of charge": "",
+    }
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.labels for r in licences.scan_licences(table).collect()}
+    assert got == dict(enumerate(texts.values()))
+
+
 def test_every_notice_of_a_text_is_found(spark):
     notices = [(label, text) for label, text, _ in licences.NOTICES]
     pairs = [({a, b}, f"{x}. {y}") for a, x in notices for b, y in notices]
