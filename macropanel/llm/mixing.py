@@ -9,7 +9,8 @@ tokens times probability comes as close as possible to each domain's target.
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,26 +18,21 @@ from macropanel.llm.frames import documents, stored, text_of, words_of
 
 # Languages of the training mix and their shares of all tokens.
 LANGUAGE_TARGETS = {"en": 0.55, "de": 0.17, "fr": 0.17, "es": 0.11}
-# Frequent words and letters whose rates tell the languages apart.
-MARKERS = (
-    " the ", " of ", " and ", " in ", " to ",
-    " der ", " die ", " und ", "ch", "ß", "ü",
-    " le ", " la ", " et ", " est ", "è", "é",
-    " el ", " los ", " de ", " que ", "ñ", "ó",
-)
+# Words are hashed into so many features.
+WORD_FEATURES = 4_096
 
 
 def with_features(docs: DataFrame) -> DataFrame:
-    """Adds ``tokens``, the number of words, and ``features``, the markers' rates in a hundred bytes."""
-    text = text_of()
-    size = F.greatest(F.octet_length(text), F.lit(1))
-    rates = [
-        (F.octet_length(text) - F.octet_length(F.replace(text, F.lit(m), F.lit("")))) * 100 / (len(m.encode()) * size)
-        for m in MARKERS
-    ]
-    return docs.withColumn("tokens", F.size(words_of(text)).cast("long")).withColumn(
-        "features", array_to_vector(F.array(*rates))
+    """Adds ``tokens``, the number of words, and ``features``, the hashed words' counts scaled to length 1.
+
+    Any column can be a domain whose documents differ in their words, be it a
+    language, a source or a topic.  A text without words has no features.
+    """
+    counted = HashingTF(inputCol="_words", outputCol="_counts", numFeatures=WORD_FEATURES).transform(
+        docs.withColumn("_words", words_of(text_of()))
     )
+    scaled = Normalizer(inputCol="_counts", outputCol="features").transform(counted)
+    return scaled.withColumn("tokens", F.size("_words").cast("long")).drop("_words", "_counts")
 
 
 def domain_posteriors(

@@ -279,6 +279,22 @@ def test_mixing_reaches_the_target_of_a_scarce_language(spark, lowest):
         assert sum(r.rate * r.tokens for r in mixed if r.lang == lang) / total == pytest.approx(share, abs=0.02)
 
 
+def test_mixing_of_sources(spark):
+    # Made up for this test: sources in one language that differ in their subject; half of them are unlabelled.
+    words = {"recipes": "stir flour butter oven bake", "law": "court appeal statute judge claim", "sport": "match goal team coach league"}
+    rng = np.random.default_rng(3)
+    origin = ["recipes"] * 120 + ["law"] * 50 + ["sport"] * 30
+    texts = [" ".join(rng.choice(f"{words[x]} the of and a to".split(), 40)) for x in origin]
+    rows = [(k, text, x if k % 2 else None) for k, (x, text) in enumerate(zip(origin, texts))]
+    targets = {"recipes": 0.3, "law": 0.3, "sport": 0.4}
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.mix_domains(table, "source", targets, ["doc_id"]).collect()
+    assert all(list(targets)[int(np.argmax(r.posterior))] == origin[r.doc_id] for r in mixed)
+    total = sum(r.tokens for r in mixed)
+    for x, share in targets.items():
+        assert sum(r.rate * r.tokens for r in mixed if origin[r.doc_id] == x) / total == pytest.approx(share, abs=0.03)
+
+
 def test_mixing_of_odd_rows(docs):
     packed = docs.select(F.struct("*").alias("row"), "text", "lang")
     got = mixing.mix_domains(packed, "lang", {"en": 0.5, "de": 0.5}, ["row"], lowest=1.0)
