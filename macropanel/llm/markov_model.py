@@ -7,9 +7,9 @@ tasks sum expected counts over their texts, and Spark adds them up.  The
 likelihood of a text follows from the scaled forward recursion over its
 classes times the chance of each word in its class; it is exact.
 
-The corpus is kept once as numbered words, in blocks of texts with a
-vocabulary each.  Counts of the blocks' words are summed over the corpus and
-joined back to the blocks.
+The corpus is kept once as numbered words, one row per text.  Texts form
+blocks with a vocabulary each.  Counts of the blocks' words are summed over the
+corpus and joined back to the blocks.
 
 Long texts are cut into runs.  How a run carries the states' chances from its
 beginning to its end is a small matrix, so all runs of a text are worked on
@@ -46,13 +46,17 @@ CHUNK_TOKENS = 300_000
 
 
 def number_words(docs: DataFrame) -> DataFrame:
-    """The corpus in blocks: one row each, with its documents, their tokens and its vocabulary.
+    """The corpus as numbers: one row per document, in blocks with a vocabulary each.
 
-    ``words`` holds the distinct words as 64-bit keys, the class in the first
-    bits and a hash in the others; ``counts`` how often the block's training
-    texts use each; ``tokens`` all texts' words as positions in ``words``;
-    ``sizes`` the tokens of each document.  Two words of a class share a key
-    with a chance of one in 2**54.
+    ``tokens`` holds the text's words as positions in the block's vocabulary,
+    ``classes`` their classes.  The first row of a block also has the
+    vocabulary: ``words``, the distinct words as rising 64-bit keys, the class
+    in the first bits and a hash in the others, and ``counts``, how often the
+    block's training texts use each.  Two words of a class share a key with a
+    chance of one in 2**54.
+
+    Rows are no larger than their texts, since readers and writers of tables
+    keep hundreds of rows in memory.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
@@ -72,22 +76,24 @@ def number_words(docs: DataFrame) -> DataFrame:
             words, tokens = np.unique(keys, return_inverse=True)
             held_out = batch.column("held_out").to_numpy(zero_copy_only=False)
             counts = np.bincount(tokens[np.repeat(~held_out, sizes)], minlength=len(words))
+            ends_at = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+            others = [None] * (batch.num_rows - 1)
             row = {
-                "block": TaskContext.get().partitionId() << 32 | n,
-                "doc_ids": batch.column("doc_id").to_pylist(),
-                "held_out": held_out,
-                "sizes": sizes,
-                "tokens": tokens.astype(np.int32),
-                "words": words.view(np.int64),
-                "counts": counts.astype(np.int32),
+                "block": pa.array(np.full(batch.num_rows, TaskContext.get().partitionId() << 32 | n)),
+                "doc_id": batch.column("doc_id"),
+                "held_out": batch.column("held_out"),
+                "tokens": pa.ListArray.from_arrays(ends_at, tokens.astype(np.int32)),
+                "classes": pa.ListArray.from_arrays(ends_at, _classes(words)[tokens]),
+                "words": pa.array([words.view(np.int64), *others], pa.list_(pa.int64())),
+                "counts": pa.array([counts.astype(np.int32), *others], pa.list_(pa.int32())),
             }
-            yield pa.RecordBatch.from_arrays([pa.array([v]) for v in row.values()], list(row))
+            yield pa.RecordBatch.from_arrays(list(row.values()), list(row))
 
-    kinds = f"block long, doc_ids array<{id_type}>, held_out array<boolean>, sizes array<long>, tokens array<int>, words array<long>, counts array<int>"
+    kinds = f"block long, doc_id {id_type}, held_out boolean, tokens array<int>, classes array<short>, words array<long>, counts array<int>"
     return docs.mapInArrow(number, kinds)
 
 
-def corpus_counts(blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
+def corpus_counts(numbered: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Training counts over the whole corpus.
 
     Returns ``in_block, word, total`` for every word of every block, and one row
@@ -95,7 +101,7 @@ def corpus_counts(blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
     tokens.  A word has at most one row per block, so frequent words are no
     heavier than others.
     """
-    entries = blocks.select("block", F.inline(F.arrays_zip(F.col("words").alias("word"), F.col("counts").alias("n"))))
+    entries = numbered.select("block", F.inline(F.arrays_zip(F.col("words").alias("word"), F.col("counts").alias("n"))))
     totals = stored(entries.groupBy("word").agg(F.sum("n").alias("total")), "word-counts")
     classes = totals.groupBy(F.shiftrightunsigned("word", 64 - CLASS_BITS).alias("class")).agg(
         F.count_if(F.col("total") > 0).alias("distinct"), F.sum("total").alias("used")
@@ -247,11 +253,16 @@ def _shares(x: np.ndarray) -> np.ndarray:
     return x / x.sum(axis=-1, keepdims=True)
 
 
-def _classes(words: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    return (words.view(np.uint64) >> np.uint64(64 - CLASS_BITS)).astype(np.int64)[tokens]
+def _classes(words: np.ndarray) -> np.ndarray:
+    return (words >> np.uint64(64 - CLASS_BITS)).astype(np.int16)
+
+
+def _lists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Length of each row's list, and all their members one after another."""
+    return column.value_lengths().to_numpy().astype(np.int64), column.flatten().to_numpy()
 
 
-def train(blocks: DataFrame, shares: np.ndarray) -> States:
+def train(numbered: DataFrame, shares: np.ndarray) -> States:
     """Baum-Welch in rounds, each over all training texts.
 
     Only sums of fixed size reach the driver.
@@ -262,16 +273,12 @@ def train(blocks: DataFrame, shares: np.ndarray) -> States:
         def expect(batches: Iterator[pa.RecordBatch], states=states) -> Iterator[pa.RecordBatch]:
             total = np.zeros(STATES + STATES**2 + STATES * CLASSES)
             for batch in batches:
-                for k in range(batch.num_rows):
-                    sizes, tokens, words, held_out = (
-                        batch.column(c)[k].values.to_numpy(zero_copy_only=False) for c in ("sizes", "tokens", "words", "held_out")
-                    )
-                    used = tokens[np.repeat(~held_out, sizes)]
-                    if len(used):
-                        total += states.expected_counts(_classes(words, used), sizes[~held_out])
+                if batch.num_rows:
+                    sizes, classes = _lists(batch.column("classes"))
+                    total += states.expected_counts(classes, sizes)
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["place", "value"])
 
-        sums = blocks.select("sizes", "tokens", "words", "held_out").mapInArrow(expect, "place long, value double")
+        sums = numbered.filter("NOT held_out").select("classes").mapInArrow(expect, "place long, value double")
         rows = sums.groupBy("place").agg(F.sum("value").alias("value")).collect()
         counts = np.zeros(STATES + STATES**2 + STATES * CLASSES)
         for r in rows:
@@ -290,29 +297,30 @@ def score_texts(docs: DataFrame) -> DataFrame:
     share for unknown words.
     """
     rows = docs.select("doc_id", "held_out", text_of().alias("text"))
-    blocks = stored(number_words(rows), "numbered-words")
-    totals, classes = corpus_counts(blocks)
+    numbered = stored(number_words(rows), "numbered-words")
+    totals, classes = corpus_counts(numbered)
     distinct, used = np.zeros(CLASSES), np.zeros(CLASSES)
     for r in classes.collect():
         distinct[r["class"]], used[r["class"]] = r["distinct"], r["used"]
     train_tokens = int(used.sum())
-    states = train(blocks, _shares(used + SMOOTHING))
+    states = train(numbered, _shares(used + SMOOTHING))
     class_weight = np.log10(used + SMOOTHING * (distinct + 1))
     base_weight = np.log10(train_tokens + SMOOTHING * (distinct.sum() + 1))
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
-    def score(block: pa.Table, counts: pa.Table) -> pa.Table:
-        sizes, tokens, words = (block.column(c)[0].values.to_numpy() for c in ("sizes", "tokens", "words"))
-        total = np.empty(len(words))
-        total[np.argsort(words)] = counts.sort_by("word").column("total").to_numpy()
-        begins, classes = np.cumsum(sizes) - sizes, _classes(words, tokens)
+    def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
+        sizes, tokens = _lists(texts.column("tokens").combine_chunks())
+        words = counts.column("word").to_numpy().view(np.uint64)
+        order = np.argsort(words)
+        total = counts.column("total").to_numpy()[order]
+        begins, classes = np.cumsum(sizes) - sizes, _classes(words[order])[tokens]
         count = total[tokens]
         known, seen = np.log10(count + SMOOTHING), count > 0
         chance = states.likelihoods(classes, sizes)
         return pa.table(
             {
-                "doc_id": block.column("doc_ids")[0].values,
-                "held_out": block.column("held_out")[0].values,
+                "doc_id": texts.column("doc_id"),
+                "held_out": texts.column("held_out"),
                 "n_tokens": sizes,
                 "n_known": np.add.reduceat(seen, begins, dtype=np.int64),
                 "train_tokens": np.full(len(sizes), train_tokens),
@@ -321,7 +329,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
             }
         )
 
-    asked = blocks.select("block", "doc_ids", "held_out", "sizes", "tokens", "words").groupBy("block")
+    asked = numbered.select("block", "doc_id", "held_out", "tokens").groupBy("block")
     return asked.cogroup(totals.groupBy("in_block")).applyInArrow(
         score,
         f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",

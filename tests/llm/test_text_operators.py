@@ -329,3 +329,12 @@ def test_likelihoods_and_expected_counts_equal_a_plain_recursion():
     assert states.likelihoods(classes, sizes) == pytest.approx(np.array(likelihoods))
     expected = np.concatenate([starts, moves.ravel(), emissions.ravel()])
     assert states.expected_counts(classes, sizes) == pytest.approx(expected)
+
+
+def test_numbered_texts_stay_small_rows(spark):
+    rows = [(k, f"some words and word{k}", k % 5 == 0) for k in range(50)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean").coalesce(1)
+    got = markov_model.number_words(table).collect()
+    assert sorted((r.doc_id, len(r.tokens), len(r.classes)) for r in got) == [(k, 5, 5) for k in range(50)]
+    # The 50 words of one text each, the three common ones and the end.
+    assert [len(r.words) for r in got if r.words is not None] == [54]
