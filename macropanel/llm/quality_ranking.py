@@ -42,6 +42,8 @@ BYTE_GROUPS = (
 )
 FEATURES = len(BYTE_GROUPS) + 1 + 4
 THRESHOLD = 0.3
+# Documents are numbered in up to 2**SPAN_BITS spans of each class.
+SPAN_BITS = 12
 
 
 def text_features(docs: DataFrame, keep: list[str]) -> DataFrame:
@@ -78,6 +80,21 @@ def text_features(docs: DataFrame, keep: list[str]) -> DataFrame:
     return rows.mapInArrow(features, T.StructType([docs.schema[c] for c in keep]).add("features", T.ArrayType(T.DoubleType())))
 
 
+def numbered(labelled: DataFrame) -> DataFrame:
+    """Adds ``rank``, which numbers the documents of each class from 0 in the order of their ids' hashes.
+
+    The first bits of the hash part a class into spans.  Each span is numbered
+    alone, after as many as the spans before it hold.
+    """
+    spans = labelled.withColumn("span", F.shiftright(F.xxhash64("doc_id"), 64 - SPAN_BITS))
+    before = Window.partitionBy("good").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = spans.groupBy("good", "span").agg(F.count(F.lit(1)).alias("n"))
+    offsets = sizes.select("good", "span", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+    order = Window.partitionBy("good", "span").orderBy(F.xxhash64("doc_id"), "doc_id")
+    ranked = spans.withColumn("place", F.row_number().over(order) - 1).join(F.broadcast(offsets), ["good", "span"])
+    return ranked.withColumn("rank", F.col("offset") + F.col("place")).drop("span", "place", "offset")
+
+
 def preference_pairs(labelled: DataFrame, partners: int = 8) -> DataFrame:
     """Differences of features, better minus worse, and the same mirrored.
 
@@ -86,8 +103,7 @@ def preference_pairs(labelled: DataFrame, partners: int = 8) -> DataFrame:
     ``partners`` of the other at steps through its numbers, so there are
     ``partners`` pairs per document, not all pairs.
     """
-    order = Window.partitionBy("good").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ranked = labelled.withColumn("rank", F.row_number().over(order) - 1)
+    ranked = numbered(labelled)
     sizes = {r["good"]: r["n"] for r in labelled.groupBy("good").agg(F.count(F.lit(1)).alias("n")).collect()}
     if len(sizes) < 2:
         return labelled.select("features", F.lit(1.0).alias("label")).limit(0)
@@ -130,22 +146,17 @@ def linear_score(weights: list[float]) -> Column:
     )
 
 
-def rank_documents(
-    docs: DataFrame, labels: DataFrame, keep: list[str] | None = None, most_labels: int = 100_000
-) -> DataFrame:
+def rank_documents(docs: DataFrame, labels: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Adds ``score`` and ``predicted`` to every row of ``docs``.
 
-    ``labels`` holds ``doc_id`` and ``good`` for training; at most about
-    ``most_labels`` of them, chosen by a hash of the id, are used.  ``score``
-    lies between 0 and 1, and ``predicted`` is 1 from ``THRESHOLD`` on.  Only
-    the text enters a score: equal texts score alike, and a null or empty text
-    is scored by its zero features.
+    ``labels`` holds ``doc_id`` and ``good`` for training, and all of them are
+    used.  ``score`` lies between 0 and 1, and ``predicted`` is 1 from
+    ``THRESHOLD`` on.  Only the text enters a score: equal texts score alike,
+    and a null or empty text is scored by its zero features.
     """
     keep = keep or ["doc_id"]
     featured = stored(text_features(docs, keep), "features")
-    known = labels.count()
-    part = labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1e6 * min(1.0, most_labels / max(known, 1))))
-    labelled = stored(featured.join(part, "doc_id").select("doc_id", "good", "features"), "labelled")
+    labelled = stored(featured.join(labels, "doc_id").select("doc_id", "good", "features"), "labelled")
     weights, middle = fit_ranking(labelled)
     # The parting score is mapped to the threshold.
     shift = float(np.log(THRESHOLD / (1 - THRESHOLD))) - middle

@@ -338,3 +338,22 @@ def test_numbered_texts_stay_small_rows(spark):
     assert sorted((r.doc_id, len(r.tokens), len(r.classes)) for r in got) == [(k, 5, 5) for k in range(50)]
     # The 50 words of one text each, the three common ones and the end.
     assert [len(r.words) for r in got if r.words is not None] == [54]
+
+
+def test_ranking_learns_from_every_label(spark, monkeypatch):
+    learned = []
+
+    def fit(labelled):
+        learned.append(labelled.count())
+        return [0.0] * quality_ranking.FEATURES, 0.0
+
+    monkeypatch.setattr(quality_ranking, "fit_ranking", fit)
+    table = spark.range(150_000).selectExpr("id AS doc_id", "'one text' AS text", "id % 3 = 0 AS good")
+    quality_ranking.rank_documents(table, table.select("doc_id", "good"))
+    assert learned == [150_000]
+
+
+def test_numbers_of_labelled_documents_have_no_gaps(spark):
+    table = spark.range(9_000).selectExpr("id AS doc_id", "id % 3 = 0 AS good")
+    got = quality_ranking.numbered(table).withColumn("hash", F.xxhash64("doc_id")).orderBy("good", "hash").collect()
+    assert [r["rank"] for r in got] == [*range(6_000), *range(3_000)]
