@@ -1,6 +1,7 @@
 """Release-line jobs against their reference SQL, on clean and odd tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from macropanel.plans import indicators as ind
 from macropanel.plans import releases as rel
@@ -33,3 +34,12 @@ CASES = [
 def test_job_matches_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_same_rows(job(spark, data_dir), sql, data_dir)
+
+
+def test_tasks_that_group_lines_hold_a_part_of_them(spark, tmp_path):
+    lines = spark.range(8_000).selectExpr("'a.csv' AS file_name", "id % 4000 AS line_no")
+    lines.coalesce(1).write.parquet(f"{tmp_path}/lines")
+    tasks = rel.in_parts(spark.read.parquet(f"{tmp_path}/lines")).withColumn("task", F.spark_partition_id())
+    sizes = [r["count"] for r in tasks.groupBy("task").count().collect()]
+    assert sum(sizes) == 8_000 and max(sizes) < 8_000 / rel.LINE_PARTS * 1.2
+    assert tasks.groupBy("line_no").agg(F.count_distinct("task").alias("n")).where("n > 1").count() == 0
