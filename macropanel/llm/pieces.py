@@ -12,14 +12,18 @@ sequence of pieces is the tokenizer's own exactly when no merge crosses the
 border of any two neighbours encoded by themselves.  So a step from one piece
 to the next weighs nothing where that holds and infinitely much elsewhere,
 which leaves a single path.
+
+Composition follows one state per border between characters: the longest end
+of the text read so far that begins a piece.  It fixes all arcs that end at the
+border, so no piece is looked up twice in different words.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +41,29 @@ INFINITE = float("inf")
 REMEMBERED = 300_000
 
 
+class State(dict):
+    """State of the transducer after a text; maps each next character to the state after it.
+
+    ``arcs`` has length, id and known steps of every piece that ends here, the
+    longest first.  States are made when a text first reaches them.
+    """
+
+    def __init__(self, text: str, transducer: PieceTransducer):
+        self.text, self.transducer = text, transducer
+        ends = [text[k:] for k in range(len(text)) if text[k:] in transducer.arcs]
+        ids = [transducer.arcs[piece] for piece in ends]
+        self.arcs = [(len(piece), n, transducer.steps[n]) for piece, n in zip(ends, ids)]
+
+    def __missing__(self, character: str) -> State:
+        text, states = self.text + character, self.transducer.states
+        while text not in states:
+            text = text[1:]
+        if states[text] is None:
+            states[text] = State(text, self.transducer)
+        self[character] = states[text]
+        return states[text]
+
+
 class PieceTransducer:
     """Normaliser, pieces and byte fallback of one vocabulary."""
 
@@ -49,11 +76,12 @@ class PieceTransducer:
         self.ranks = {piece: -self.scores[n] for piece, n in self.arcs.items()}
         # The last entry stands for the begin of a word or a character outside the vocabulary.
         self.texts = [piece for piece, _, _ in pieces] + [""]
-        # Length of the longest piece by its last three characters.
-        self.reach: dict[str, int] = {}
-        for piece in filter(lambda piece: len(piece) > 2, self.arcs):
-            self.reach[piece[-3:]] = max(len(piece), self.reach.get(piece[-3:], 3))
-        self.steps: dict[int, float] = {}
+        self.lengths = [len(piece) for piece, _, _ in pieces] + [1]
+        # A state for the empty text and every begin of a piece.
+        self.states: dict[str, State | None] = {piece[:k]: None for piece in ["", *self.arcs] for k in range(len(piece) + 1)}
+        self.begin = self.states[""] = State("", self)
+        # For each piece the weights of its steps, by the piece before it.
+        self.steps: list[dict[int, float]] = [{} for _ in pieces]
         self.output = [piece.encode() if plain else b"" for piece, _, plain in pieces]
         for byte, n in self.bytes.items():
             self.output[n] = bytes([byte])
@@ -63,7 +91,7 @@ class PieceTransducer:
             raise ValueError("a piece spans two words")
         # No piece crosses from one match to the next, so each is encoded alone.
         self.word = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+" if "\n" not in self.arcs else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
 
     def step(self, left: int, right: int) -> float:
         """Weight of piece ``right`` after ``left``: infinite if a merge would cross their border."""
@@ -84,45 +112,59 @@ class PieceTransducer:
                 ranks[i] = self.ranks.get(parts[i] + parts[i + 1], INFINITE)
         return parts
 
-    def shortest_path(self, word: str) -> list[int]:
-        """Ids of the least-weight path through the lattice of ``word``.
+    def _by_merges(self, word: str) -> list[int]:
+        """Last piece of the best path to each border, where merges decide.
 
-        Visits the borders between characters from left to right and finds for
-        each the best last piece.  A weight of 0 cannot be beaten, so it ends
-        the search for a border.
+        A weight of 0 cannot be beaten, so it ends the search for a border.
         """
-        arcs, steps, reach, start = self.arcs, self.steps, self.reach, len(self.texts) - 1
-        weights, last, back = [0.0], [start], [0]
-        for end in range(1, len(word) + 1):
-            found, piece, origin = INFINITE, start, end - 1
-            longest = reach.get(word[end - 3 : end], 2) if end > 2 else end
-            for begin in range(end - longest if end > longest else 0, end):
-                n = arcs.get(word[begin:end])
-                if n is None:
-                    continue
-                if self.merges:
-                    pair = last[begin] << 20 | n
-                    weight = steps.get(pair)
-                    if weight is None:
-                        weight = steps[pair] = self.step(last[begin], n)
-                    weight += weights[begin]
-                else:
-                    weight = weights[begin] - self.scores[n]
+        state, start = self.begin, len(self.texts) - 1
+        last = [start]
+        for character in word:
+            state = state[character]
+            for length, piece, after in state.arcs:
+                left = last[-length]
+                weight = after.get(left)
+                if weight is None:
+                    weight = after[left] = self.step(left, piece)
+                if not weight:
+                    last.append(piece)
+                    break
+            else:  # a character outside the vocabulary
+                last.append(start)
+        return last
+
+    def _by_scores(self, word: str) -> list[int]:
+        """Last piece of the best path to each border, where scores add up."""
+        state, start = self.begin, len(self.texts) - 1
+        weights, last = [0.0], [start]
+        for character in word:
+            state = state[character]
+            # A character outside the vocabulary weighs nothing.
+            found, piece = INFINITE if state.arcs else weights[-1], start
+            for length, n, _ in state.arcs:
+                weight = weights[-length] - self.scores[n]
                 if weight < found:
-                    found, piece, origin = weight, n, begin
-                    if not weight:
-                        break
-            if piece == start:  # a character outside the vocabulary
-                found = weights[end - 1]
+                    found, piece = weight, n
             weights.append(found)
             last.append(piece)
-            back.append(origin)
+        return last
+
+    def shortest_path(self, word: str) -> list[int]:
+        """Ids of the least-weight path through the lattice of ``word``.
+
+        Visits the borders between characters from left to right and finds for
+        each the best last piece, then follows these back from the end.
+        """
+        last = self._by_merges(word) if self.merges else self._by_scores(word)
         ids: list[int] = []
         end = len(word)
-        while end:  # from the last piece to the first
-            piece, begin = last[end], back[end]
-            ids += [self.bytes[b] for b in reversed(word[begin:end].encode())] if piece == start else [piece]
-            end = begin
+        while end:
+            piece = last[end]
+            if piece < len(self.scores):
+                ids.append(piece)
+            else:
+                ids += [self.bytes[b] for b in reversed(word[end - 1].encode())]
+            end -= self.lengths[piece]
         return ids[::-1]
 
     def encode(self, text: str) -> np.ndarray:
@@ -131,8 +173,8 @@ class PieceTransducer:
         if len(self.known) > REMEMBERED:
             self.known = {}
         for word in set(words).difference(self.known):
-            self.known[word] = self.shortest_path(word)
-        return np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), np.int32)
+            self.known[word] = array("i", self.shortest_path(word)).tobytes()
+        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
 
     def decode(self, ids: list[int]) -> str:
         """Text of a sequence of ids.  A literal ``▁`` comes back as a blank."""

@@ -77,6 +77,32 @@ def test_unigram_weights_pick_the_cheapest_path():
     assert pieces.PieceTransducer(plain, merges=False).encode("ab").tolist() == [4, 2]
 
 
+class CountedArcs(dict):
+    """Pieces that count how often a text is looked up among them."""
+
+    looked_up = 0
+
+    def get(self, *key):
+        self.looked_up += 1
+        return super().get(*key)
+
+    def __getitem__(self, key):
+        self.looked_up += 1
+        return super().__getitem__(key)
+
+
+@pytest.mark.parametrize("merges", [True, False])
+def test_new_words_of_known_parts_need_no_piece_lookup(merges):
+    model_file = tokenizer_file("piece_bpe_32k.model")
+    transducer = pieces.PieceTransducer(pieces.read_model(model_file), merges)
+    transducer.arcs = CountedArcs(transducer.arcs)
+    transducer.encode("xyxyx xxyyx")
+    transducer.arcs.looked_up = 0
+    ids = transducer.encode("xyxyxyx xyxyxyxyx").tolist()
+    assert transducer.arcs.looked_up == 0
+    assert not merges or ids == sentencepiece.SentencePieceProcessor(model_file=model_file).encode("xyxyxyx xyxyxyxyx")
+
+
 def test_shards_are_even_and_computable(docs):
     rows = docs.select("doc_id", "text")
     got, n = sharding.shard_rows(rows, 4).collect(), docs.count()
