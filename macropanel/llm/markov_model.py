@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -40,9 +41,12 @@ SMOOTHING = 0.1
 # The token that ends a text is a class of its own.
 END = np.uint64((CLASSES - 1) << (64 - CLASS_BITS))
 BLOCK_BYTES = 8 << 20
-# Tokens of a run, the part of a text that is worked on in one go.
-RUN_TOKENS = 1_024
+# A text of up to so many tokens is one run, worked on in one go; a longer one is cut into runs of CUT_TOKENS.
+RUN_TOKENS = 8_192
+CUT_TOKENS = 1_024
 CHUNK_TOKENS = 300_000
+# Often enough to stay far from the smallest numbers.
+SCALE_EVERY = 8
 
 
 def number_words(docs: DataFrame) -> DataFrame:
@@ -73,7 +77,9 @@ def number_words(docs: DataFrame) -> DataFrame:
             keys = group << np.uint64(64 - CLASS_BITS) | hashes >> np.uint64(CLASS_BITS)
             keys = np.insert(keys, bounds[1:], END)
             sizes = np.diff(bounds) + 1
-            words, tokens = np.unique(keys, return_inverse=True)
+            found = pa.array(keys).dictionary_encode()
+            words, place = np.unique(found.dictionary.to_numpy(), return_inverse=True)
+            tokens = place[found.indices.to_numpy()]
             held_out = batch.column("held_out").to_numpy(zero_copy_only=False)
             counts = np.bincount(tokens[np.repeat(~held_out, sizes)], minlength=len(words))
             ends_at = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
@@ -138,17 +144,18 @@ class States:
         A run of a long text begins with the chances that the runs before
         leave (``enter``) and ends with those of the runs after (``ahead``).
         """
-        n_runs = -(-sizes // RUN_TOKENS)
+        span = np.where(sizes > RUN_TOKENS, CUT_TOKENS, sizes)
+        n_runs = -(-sizes // span)
         text = np.repeat(np.arange(len(sizes)), n_runs)
         part = np.arange(len(text)) - np.repeat(np.cumsum(n_runs) - n_runs, n_runs)
-        begins = np.repeat(np.cumsum(sizes) - sizes, n_runs) + part * RUN_TOKENS
-        lengths = np.minimum(RUN_TOKENS, np.repeat(sizes, n_runs) - part * RUN_TOKENS)
+        begins = np.repeat(np.cumsum(sizes) - sizes, n_runs) + part * span[text]
+        lengths = np.minimum(span[text], sizes[text] - part * span[text])
         runs = Runs(text, begins, lengths, part == 0, np.tile(self.start, (len(text), 1)), np.zeros((len(text), STATES)))
         long = np.flatnonzero(n_runs[text] > 1)
         if not len(long):
             return runs
         carry = np.empty((len(text), STATES, STATES))
-        for some in runs.chunks(long, STATES):
+        for some in runs.chunks(long):
             carry[some] = self.carry(classes, runs.begins[some], runs.lengths[some])
         for r in long[part[long] > 0]:
             left = runs.enter[r - 1] @ carry[r - 1]
@@ -164,12 +171,12 @@ class States:
 
         ``lengths`` falls, so the runs still going at a position come first.
         """
-        emit = self.emit.T
+        emit = np.ascontiguousarray(self.emit.T)
         result = np.tile(np.eye(STATES), (len(lengths), 1, 1))
         for t, n in enumerate(_going(lengths)):
             step = result[:n] * emit[classes[begins[:n] + t]][:, None, :]
             result[:n] = (step.reshape(-1, STATES) @ self.move).reshape(-1, STATES, STATES)
-            if t % 16 == 0:  # often enough to stay far from the smallest numbers
+            if t % SCALE_EVERY == 0:
                 result[:n] /= result[:n].max(axis=(1, 2), keepdims=True)
         return result / result.max(axis=(1, 2), keepdims=True)
 
@@ -177,54 +184,83 @@ class States:
         """log10 likelihood of each text's classes, by the scaled forward recursion."""
         runs, result = self.runs(classes, sizes), np.zeros(len(sizes))
         for some in runs.chunks():
-            _, scales = self.forward(classes, runs, some)
-            total = np.zeros(len(some))
-            for scale in scales:
+            steps = self.forward(classes, runs, some)
+            total = np.log10(steps.alphas[steps.last].sum(axis=1))
+            for scale in steps.scales.values():
                 total[: len(scale)] += np.log10(scale)
             result += np.bincount(runs.text[some], total, len(sizes))
         return result
 
-    def forward(self, classes: np.ndarray, runs: Runs, some: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        """Chances of the states after each position of the runs ``some``, and the factors that scale them."""
-        emit, ones, begins = self.emit.T, np.ones(STATES), runs.begins[some]
-        alpha, alphas, scales = runs.enter[some], [], []
-        for t, n in enumerate(_going(runs.lengths[some])):
-            alpha = (alpha if t == 0 else alpha[:n] @ self.move) * emit[classes[begins[:n] + t]]
-            scale = alpha @ ones
-            alpha /= scale[:, None]
-            alphas.append(alpha)
-            scales.append(scale)
-        return alphas, scales
+    def forward(self, classes: np.ndarray, runs: Runs, some: np.ndarray) -> Steps:
+        """Chances of the states after each position of the runs ``some``, up to the factors that scale them."""
+        going = _going(runs.lengths[some])
+        bounds = np.concatenate([[0], np.cumsum(going)])
+        run = np.arange(bounds[-1]) - np.repeat(bounds[:-1], going)
+        seen = classes[runs.begins[some][run] + np.repeat(np.arange(len(going)), going)].astype(np.int64)
+        emit = np.ascontiguousarray(self.emit.T).take(seen, axis=0)
+        last = bounds[runs.lengths[some] - 1] + np.arange(len(some))
+        steps = Steps(bounds.tolist(), seen, emit, np.empty_like(emit), {}, last)
+        for t, (low, high) in enumerate(pairwise(steps.bounds)):
+            alpha = steps.alphas[low:high]
+            if t == 0:
+                alpha[:] = runs.enter[some]
+            else:
+                np.matmul(before[: high - low], self.move, out=alpha)
+            alpha *= emit[low:high]
+            if t % SCALE_EVERY == 0:
+                steps.scales[t] = alpha @ np.ones(STATES)
+                alpha /= steps.scales[t][:, None]
+            before = alpha
+        return steps
 
     def expected_counts(self, classes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Expected starts, moves and emissions over the texts, by the backward recursion."""
-        runs, emit = self.runs(classes, sizes), self.emit.T
+        runs, back = self.runs(classes, sizes), np.ascontiguousarray(self.move.T)
         start, move, emitted = np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros((STATES, CLASSES))
         for some in runs.chunks():
-            alphas, scales = self.forward(classes, runs, some)
-            begins, going = runs.begins[some], [len(a) for a in alphas] + [0]
-            seen, weights = [], []
-            for t in range(len(alphas) - 1, -1, -1):
-                # The runs that end here come last; what follows them is in `ahead`, nothing after a text's end.
-                alpha, m, n = alphas[t], going[t + 1], going[t]
-                ahead = beta * emit[seen[-1]] / scales[t + 1][:, None] if m else np.zeros((0, STATES))
-                if m < n:
-                    after = runs.ahead[some[m:n]]
-                    goes_on = after.any(axis=1)
-                    after /= np.where(goes_on, ((alpha[m:] @ self.move) * after).sum(axis=1), 1)[:, None]
-                    ahead = np.concatenate([ahead, after])
-                move += alpha.T @ ahead
-                beta = ahead @ self.move.T
-                if m < n:
-                    beta[m:][~goes_on] = 1
-                seen.append(classes[begins[:n] + t])
-                weights.append(alpha * beta)
-            start += weights[-1][runs.first[some]].sum(axis=0)
-            at, weight = np.concatenate(seen), np.concatenate(weights)
-            emitted += [np.bincount(at, weight[:, k], CLASSES) for k in range(STATES)]
+            steps = self.forward(classes, runs, some)
+            bounds, alphas, emit = steps.bounds, steps.alphas, steps.emit
+            # What follows a run's last token is in `ahead`, nothing after a text's end.
+            alpha, after = alphas[steps.last], runs.ahead[some]
+            goes_on = after.any(axis=1)
+            after /= np.where(goes_on, ((alpha @ self.move) * after).sum(axis=1), 1)[:, None]
+            move += alpha.T @ after
+            beta = np.where(goes_on[:, None], after @ back, 1 / alpha.sum(axis=1, keepdims=True))
+            alphas[bounds[-2] :] *= beta[: bounds[-1] - bounds[-2]]
+            for t in range(len(bounds) - 2, 0, -1):
+                # Runs that ended before position t come last in `beta` and wait there.
+                low, high = bounds[t], bounds[t + 1]
+                ahead = emit[low:high]
+                ahead *= beta[: high - low]
+                if t in steps.scales:
+                    ahead /= steps.scales[t][:, None]
+                alpha = alphas[bounds[t - 1] : low]
+                move += alpha[: high - low].T @ ahead
+                np.matmul(ahead, back, out=beta[: high - low])
+                alpha *= beta[: len(alpha)]
+            start += alphas[: len(some)][runs.first[some]].sum(axis=0)
+            emitted += [np.bincount(steps.seen, alphas[:, k], CLASSES) for k in range(STATES)]
         return np.concatenate([start, (move * self.move).ravel(), emitted.ravel()])
 
 
+@dataclass
+class Steps:
+    """Tokens of several runs by position: the first of every run, then the second of every run that has one, and so on.
+
+    Those at position ``t`` are from ``bounds[t]`` to ``bounds[t + 1]``.
+    ``seen`` has their classes, ``emit`` the chances of these in each state and
+    ``alphas`` the forward chances, which ``scales`` were taken out of.
+    ``last`` is where each run's last token stands.
+    """
+
+    bounds: list[int]
+    seen: np.ndarray
+    emit: np.ndarray
+    alphas: np.ndarray
+    scales: dict[int, np.ndarray]
+    last: np.ndarray
+
+
 @dataclass
 class Runs:
     """Runs of texts: their text, first token, length, and the chances at both ends."""
@@ -236,11 +272,11 @@ class Runs:
     enter: np.ndarray
     ahead: np.ndarray
 
-    def chunks(self, some: np.ndarray | None = None, weight: int = 1) -> Iterator[np.ndarray]:
-        """Runs of like length together, the longest first, with about ``CHUNK_TOKENS / weight`` tokens each time."""
+    def chunks(self, some: np.ndarray | None = None) -> Iterator[np.ndarray]:
+        """Runs of like length together, the longest first, with about ``CHUNK_TOKENS`` tokens each time."""
         some = np.arange(len(self.lengths)) if some is None else some
         order = some[np.argsort(-self.lengths[some], kind="stable")]
-        chunk = np.cumsum(self.lengths[order]) * weight // CHUNK_TOKENS
+        chunk = np.cumsum(self.lengths[order]) // CHUNK_TOKENS
         yield from np.split(order, np.flatnonzero(np.diff(chunk)) + 1) if len(order) else ()
 
 
@@ -314,8 +350,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
         order = np.argsort(words)
         total = counts.column("total").to_numpy()[order]
         begins, classes = np.cumsum(sizes) - sizes, _classes(words[order])[tokens]
-        count = total[tokens]
-        known, seen = np.log10(count + SMOOTHING), count > 0
+        known, seen = np.log10(total + SMOOTHING)[tokens], (total > 0)[tokens]
         chance = states.likelihoods(classes, sizes)
         return pa.table(
             {

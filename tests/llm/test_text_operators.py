@@ -357,6 +357,22 @@ def test_likelihoods_and_expected_counts_equal_a_plain_recursion():
     assert states.expected_counts(classes, sizes) == pytest.approx(expected)
 
 
+def test_texts_of_common_length_are_trained_in_one_run(monkeypatch):
+    # Made up for this test: class numbers of texts with up to 4,000 tokens.
+    sizes = np.array([4_000, 30, 1_500, 1])
+    classes = np.random.default_rng(2).integers(0, markov_model.CLASSES, sizes.sum())
+    states = markov_model.States.first(np.full(markov_model.CLASSES, 1 / markov_model.CLASSES))
+    carried, carry = [], markov_model.States.carry
+    monkeypatch.setattr(markov_model.States, "carry", lambda *args: carried.append(len(args[3])) or carry(*args))
+    whole = states.expected_counts(classes, sizes), states.likelihoods(classes, sizes)
+    assert not carried
+    monkeypatch.setattr(markov_model, "RUN_TOKENS", 100)
+    monkeypatch.setattr(markov_model, "CUT_TOKENS", 100)
+    assert states.expected_counts(classes, sizes) == pytest.approx(whole[0])
+    assert states.likelihoods(classes, sizes) == pytest.approx(whole[1])
+    assert sum(carried) == 2 * (40 + 15)
+
+
 def test_numbered_texts_stay_small_rows(spark):
     rows = [(k, f"some words and word{k}", k % 5 == 0) for k in range(50)]
     table = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean").coalesce(1)
